@@ -50,12 +50,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/txnscope/{name}-{uuid.uuid4().hex[:12]}"
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.mkdirs(hpath)
     return path
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object on it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -63,13 +64,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it does not exist."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
