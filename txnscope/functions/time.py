@@ -56,3 +56,23 @@ def utc_date(ts) -> Column:
 def latency_ms(arrival, event) -> Column:
     """Arrival minus event time in milliseconds, microsecond precision; negative values kept."""
     return (F.unix_micros(_col(arrival)) - F.unix_micros(_col(event))) / F.lit(1000.0)
+
+
+def utc_text(epoch_seconds) -> Column:
+    """Epoch seconds as ``YYYY-MM-DD HH:MM:SS`` text in UTC, whatever the session time zone."""
+    secs = _col(epoch_seconds).cast("bigint")
+    day = F.floor(secs / 86400).cast("int")
+    in_day = F.pmod(secs, F.lit(86400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
+        F.lit(" "),
+        two(F.floor(in_day / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(in_day, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(in_day, F.lit(60))),
+    )
