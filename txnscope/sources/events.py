@@ -26,18 +26,25 @@ from txnscope.sources.schemas import (
     VALID_EVENT_COLUMNS,
 )
 
-_INTEGER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_STRING_KINDS = r"^(STRING|VOID)$"
+_INTEGER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\)|VOID)$"
+_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)$"
 
 
-def _kind(variant: Column, key: str) -> Column:
-    """JSON kind of one key as Spark names it (STRING, BIGINT, VOID for null, ...); null when absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{key}", "variant"))
+def _kind_ok(variant: Column, key: str, allowed_pattern: str) -> Column:
+    """True when the key is absent, JSON null, or holds an allowed kind (Spark's name for it, VOID for null)."""
+    kind = F.schema_of_variant(F.variant_get(variant, f"$.{key}", "variant"))
+    return F.coalesce(kind.rlike(allowed_pattern), F.lit(True))
 
 
-def _kind_ok(variant: Column, key: str, allowed_pattern: str) -> Column:
-    kind = _kind(variant, key)
-    return kind.isNull() | (kind == "VOID") | kind.rlike(allowed_pattern)
+def _pinned(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add columns computed once per row.
+
+    They come out of a one-element generator, whose outputs the optimizer
+    treats as plain attributes: later filters and projections refer to the
+    values instead of copying (and re-evaluating) the expressions that made them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def classify_events(log: DataFrame) -> DataFrame:
@@ -47,29 +54,29 @@ def classify_events(log: DataFrame) -> DataFrame:
     the eleven other payload fields typed as declared, and ``reason``.
     """
     text = F.col("payload")
-    v = F.try_parse_json(text)
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(text).endswith("}")
-    kinds_ok = is_object
+    parsed = _pinned(log, [F.try_parse_json(text).alias("_v")])
+    v = F.col("_v")
+    kinds_ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(text).endswith("}")
     for key in PAYLOAD_STRING_KEYS:
-        kinds_ok = kinds_ok & _kind_ok(v, key, "^STRING$")
+        kinds_ok = kinds_ok & _kind_ok(v, key, _STRING_KINDS)
     for key in PAYLOAD_INTEGER_KEYS:
         kinds_ok = kinds_ok & _kind_ok(v, key, _INTEGER_KINDS)
     for key in PAYLOAD_NUMBER_KEYS:
         kinds_ok = kinds_ok & _kind_ok(v, key, _NUMBER_KINDS)
 
-    fields = [F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in PAYLOAD_STRING_KEYS]
+    fields = [F.try_variant_get(v, f"$.{k}", "string").alias(k) for k in PAYLOAD_STRING_KEYS if k != "timestamp"]
     fields += [F.try_variant_get(v, f"$.{k}", "bigint").alias(k) for k in PAYLOAD_INTEGER_KEYS]
     fields += [F.try_variant_get(v, "$.amount", "double").alias("amount")]
+    event_time = parse_utc_timestamp(F.try_variant_get(v, "$.timestamp", "string")).alias("event_time")
+    typed = _pinned(parsed, [F.coalesce(kinds_ok, F.lit(False)).alias("_kinds_ok"), *fields, event_time])
 
-    parsed = log.select("*", kinds_ok.alias("_kinds_ok"), *fields)
-    event_time = parse_utc_timestamp(F.col("timestamp"))
     reason = (
-        F.when(~F.coalesce(F.col("_kinds_ok"), F.lit(False)), "corrupt")
-        .when(event_time.isNull(), "bad_timestamp")
+        F.when(~F.col("_kinds_ok"), "corrupt")
+        .when(F.col("event_time").isNull(), "bad_timestamp")
         .when(F.col("category").isNull(), "missing_category")
         .when(F.col("amount").isNull(), "missing_amount")
     )
-    return parsed.withColumn("event_time", event_time).withColumn("reason", reason).drop("_kinds_ok", "timestamp")
+    return typed.withColumn("reason", reason).drop("_kinds_ok", "_v")
 
 
 def valid_events(classified: DataFrame) -> DataFrame:
