@@ -72,31 +72,42 @@ def _valid_with_watermark(spark: SparkSession, landing_dir: str, files_per_trigg
 # Windowed aggregates
 
 
-def start_window_job(
+def start_category_windows(
     spark: SparkSession,
     landing_dir: str,
     windows_dir: str,
-    quarantine_dir: str,
     checkpoint_dir: str,
     size: str = WINDOW,
     delay: str = DELAY,
     files_per_trigger: int = 1,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Validate events, append closed per-category windows, and quarantine rejected lines.
+) -> StreamingQuery:
+    """Append closed per-category event-time windows (count, exact total, half-up average, max).
 
     A window is written once, when the watermark (greatest valid event time
     minus ``delay``) passes its end; events arriving for a window already
     closed are dropped by the watermark.
     """
-    classified = classified_event_stream(spark, landing_dir, files_per_trigger)
-    valid = valid_events(classified).withWatermark("event_time", delay)
-    windows = _to_parquet(
-        window_category_stats(valid, size=size), windows_dir, f"{checkpoint_dir}/windows", trigger, "category_windows"
-    )
-    quarantine = _to_parquet(
-        rejected_events(classified), quarantine_dir, f"{checkpoint_dir}/quarantine", trigger, "event_quarantine"
+    valid = _valid_with_watermark(spark, landing_dir, files_per_trigger, delay)
+    return _to_parquet(window_category_stats(valid, size=size), windows_dir, checkpoint_dir, trigger, "category_windows")
+
+
+def start_window_job(
+    spark: SparkSession,
+    landing_dir: str,
+    windows_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    size: str = WINDOW,
+    delay: str = DELAY,
+    files_per_trigger: int = 1,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """The consumer job: closed per-category windows, plus the quarantine of rejected lines."""
+    windows = start_category_windows(
+        spark, landing_dir, windows_dir, f"{checkpoint_dir}/windows", size, delay, files_per_trigger, trigger
     )
+    quarantine = start_quarantine(spark, landing_dir, quarantine_dir, f"{checkpoint_dir}/quarantine", files_per_trigger, trigger)
     return [windows, quarantine]
 
 
