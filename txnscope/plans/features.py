@@ -14,7 +14,7 @@ the result. There is no whole-row window and no second whole-row shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import features as ff
@@ -85,17 +85,16 @@ def scored_transactions(txns: DataFrame) -> DataFrame:
 def write_feature_table(features: DataFrame, output_dir: str, partition_by: list[str] | None = None) -> int:
     """Write features as Snappy Parquet, replacing ``output_dir``; returns the number of rows written.
 
-    The count is observed while writing, so the table is not scanned twice.
-    With ``partition_by`` every folder holds one value of those columns; rows
-    are only sorted within each task before writing, not shuffled again.
+    The count comes from the written files, where Parquet keeps row counts in
+    its footers, so the input is not computed a second time. With
+    ``partition_by`` every folder holds one value of those columns; rows are
+    only sorted within each task before writing, not shuffled again.
     """
-    observation = Observation("feature_rows")
-    observed = features.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").option("compression", "snappy")
+    writer = features.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(output_dir)
-    return int(observation.get["rows"])
+    return features.sparkSession.read.parquet(output_dir).count()
 
 
 def run_feature_job(spark: SparkSession, input_path: str, output_dir: str) -> int:
