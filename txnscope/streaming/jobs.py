@@ -12,6 +12,7 @@ folder named after the micro-batch id, so a replayed batch replaces itself.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,14 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or DEFAULT_TRIGGER
 
 
+def _unique(name: str) -> str:
+    """Query names must be unique among a session's active queries; several runs may share a session."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _to_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     return (
-        df.writeStream.queryName(name)
+        df.writeStream.queryName(_unique(name))
         .outputMode("append")
         .format("parquet")
         .option("path", path)
@@ -54,7 +60,7 @@ def _to_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None,
 
 def _per_batch(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str, mode: str = "append"):
     return (
-        df.writeStream.queryName(name)
+        df.writeStream.queryName(_unique(name))
         .outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)

@@ -11,6 +11,8 @@ into a folder, the output is a landing folder the other stream jobs read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +63,7 @@ def start_synthetic_landing(
     """Generate deliveries continuously into a landing folder, one sub-folder per arrival minute."""
     events = synthetic_event_stream(spark, merchant_names, rows_per_second, seed)
     return (
-        events.writeStream.queryName("synthetic_landing")
+        events.writeStream.queryName(f"synthetic_landing_{uuid.uuid4().hex[:8]}")
         .format("parquet")
         .partitionBy("ingest_file")
         .option("path", landing_dir)
