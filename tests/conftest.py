@@ -11,7 +11,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from txnscope.session import RECOMMENDED_CONF
 
@@ -56,6 +56,8 @@ def scratch():
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -46,6 +46,7 @@ CASES = [
     (events.hourly_category_stats_query, events.HOURLY_CATEGORY_STATS_SQL),
     (events.arrival_window_category_stats_query, events.ARRIVAL_WINDOW_CATEGORY_STATS_SQL),
     (events.window_summary_query, events.WINDOW_SUMMARY_SQL),
+    (events.window_result_records_query, events.WINDOW_RESULT_RECORDS_SQL),
     (events.event_latency_query, events.EVENT_LATENCY_SQL),
     (events.latency_percentiles_query, events.LATENCY_PERCENTILES_SQL),
     (events.recent_latency_percentiles_query, events.RECENT_LATENCY_PERCENTILES_SQL),

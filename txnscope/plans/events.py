@@ -368,3 +368,19 @@ SELECT *, CAST(0.3 AS DOUBLE) * spend_vs_avg + CAST(0.4 AS DOUBLE) * merchant_fr
           + CAST(0.3 AS DOUBLE) * time_risk_score AS fraud_risk_score
 FROM f
 """
+
+WINDOW_RECORDS_FROM_SQL = """,
+per AS (
+  SELECT w10, category, COUNT(*) AS c, SUM(CAST(amount AS DECIMAL(18,2))) AS t, MAX(amount) AS mx,
+         SUM(COALESCE(is_fraud, 0)) AS f
+  FROM {source} GROUP BY 1, 2)
+SELECT w10 AS window_start, w10 + INTERVAL 10 SECOND AS window_end, CAST(10 AS INTEGER) AS window_size_s,
+       MAP(list(category), list(struct_pack(
+           count := c, total := CAST(t AS DOUBLE),
+           avg := CAST(sign(t) * ((2 * abs(CAST(t * 100 AS BIGINT)) + c) // (2 * c)) / 100.0 AS DOUBLE),
+           max := mx))) AS categories,
+       CAST(SUM(c) AS BIGINT) AS total_txns, CAST(SUM(t) AS DOUBLE) AS total_amount, CAST(SUM(f) AS BIGINT) AS fraud_count
+FROM per GROUP BY 1
+"""
+
+WINDOW_RESULT_RECORDS_SQL = CLASSIFIED_EVENTS_CTE_SQL + WINDOW_RECORDS_FROM_SQL.format(source="v")
