@@ -79,3 +79,18 @@ def test_auc_against_pair_counting(spark):
     got = fraud_score_auc(txns).collect()[0]
     assert (got["positives"], got["negatives"]) == (len(pos), len(neg))
     assert abs(got["auc"] - wins / (len(pos) * len(neg))) < 1e-9
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from txnscope.operators.group_stats import ROWS_COL, attach, attach_splitting_hot_keys
+
+    # one key owns a third of the rows; null keys form a group of their own
+    rows = [(i, 1 if i % 3 == 0 else (None if i % 50 == 1 else i % 40)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "rid int, k int")
+    stats = df.groupBy("k").agg(F.count(F.lit(1)).alias(ROWS_COL), F.min("rid").alias("first_rid"))
+    split = attach_splitting_hot_keys(df, stats, "k", hot_share_divisor=8)
+    plain = attach(df, stats, "k").drop(ROWS_COL)
+    assert split.count() == len(rows)
+    assert sorted(map(tuple, split.select("rid", "k", "first_rid").collect())) == sorted(
+        map(tuple, plain.select("rid", "k", "first_rid").collect())
+    )

@@ -11,8 +11,12 @@ How the join runs depends on the size of the statistics:
   is checked on the materialised aggregate and they are broadcast only when
   below ``broadcast_limit_rows``, so the big side is never shuffled for them;
 - card holder statistics grow with the data, so they are joined with a
-  shuffle on ``user_id``. AQE's skew-join splitting divides the partitions of
-  hot card holders (shared corporate cards) across many tasks.
+  shuffle on ``user_id``, except for hot card holders (shared corporate cards
+  that may own a third of all rows): :func:`attach_splitting_hot_keys` finds
+  keys whose row count exceeds a share of the table (a set bounded by
+  construction), joins their rows to broadcast statistics without a shuffle,
+  and shuffles only the remaining rows. AQE's skew-join splitting remains as
+  a second line for moderate skew.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from txnscope.functions.money import exact_sum, mean_of, to_double
 
 DEFAULT_BROADCAST_LIMIT_ROWS = 2_000_000
+ROWS_COL = "_key_rows"
 
 
 def user_stats(txns: DataFrame, key: str = "user_id") -> DataFrame:
@@ -32,12 +37,14 @@ def user_stats(txns: DataFrame, key: str = "user_id") -> DataFrame:
         F.count("amount").alias("_n_amount"),
         F.count("transaction_id").alias("user_txn_count"),
         F.max("amount").alias("user_max_spend"),
+        F.count(F.lit(1)).alias(ROWS_COL),
     ).select(
         key,
         to_double("_total").alias("user_total_spend"),
         mean_of("_total", "_n_amount").alias("user_avg_spend"),
         "user_txn_count",
         "user_max_spend",
+        ROWS_COL,
     )
 
 
@@ -75,3 +82,32 @@ def bounded_for_broadcast(stats: DataFrame, limit_rows: int = DEFAULT_BROADCAST_
     cached = stats.persist()
     rows = cached.count()
     return cached, rows <= limit_rows
+
+
+def attach_splitting_hot_keys(
+    rows: DataFrame, stats: DataFrame, key: str, rows_col: str = ROWS_COL, hot_share_divisor: int | None = None
+) -> DataFrame:
+    """Left-join per-key ``stats`` (with a row count per key in ``rows_col``) to ``rows``, hot keys apart.
+
+    A key is hot when it owns more than total / ``hot_share_divisor`` rows
+    (default: twice the shuffle partitions), so at most that many keys are
+    hot and their statistics can be broadcast. Their rows join without a
+    shuffle; all other rows use a shuffled join. Every row is kept once.
+    The statistics are checkpointed to the shared folder first, since they
+    are read three times.
+    """
+    spark = rows.sparkSession
+    divisor = hot_share_divisor or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pinned = stats.checkpoint(eager=True)
+    total = pinned.agg(F.sum(rows_col)).first()[0] or 0
+    # at most `divisor` keys can each own more than total / divisor rows
+    hot = F.broadcast(pinned.filter(F.col(rows_col) > F.lit(total / divisor)).withColumnRenamed(key, "_hot_key"))
+    marked = rows.join(
+        hot.select("_hot_key", F.lit(True).alias("_is_hot")), rows[key].eqNullSafe(hot["_hot_key"]), "left"
+    ).drop("_hot_key")
+    is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
+    hot_rows = marked.filter(is_hot).drop("_is_hot")
+    cold_rows = marked.filter(~is_hot).drop("_is_hot")
+    joined_hot = hot_rows.join(hot, hot_rows[key].eqNullSafe(hot["_hot_key"]), "inner").drop("_hot_key")
+    joined_cold = attach(cold_rows, pinned, key)
+    return joined_hot.unionByName(joined_cold).drop(rows_col)

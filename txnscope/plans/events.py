@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions import features as ff
 from txnscope.functions.time import latency_ms
-from txnscope.operators.group_stats import attach, bounded_for_broadcast
+from txnscope.operators.group_stats import ROWS_COL, attach, attach_splitting_hot_keys, bounded_for_broadcast
 from txnscope.operators.ranking import exact_percentiles
 from txnscope.operators.windows import (
     window_category_stats,
@@ -99,15 +99,15 @@ def run_summary(classified: DataFrame, n_max: int = RECENT_SAMPLE) -> DataFrame:
 
 def event_feature_table(valid: DataFrame) -> DataFrame:
     """Fraud features over validated events, statistics over all valid events."""
-    ustats = valid.groupBy("user_id").agg(exact_sum("amount").alias("_t"), F.count("amount").alias("_n")).select(
-        "user_id", mean_of("_t", "_n").alias("user_avg_spend")
-    )
+    ustats = valid.groupBy("user_id").agg(
+        exact_sum("amount").alias("_t"), F.count("amount").alias("_n"), F.count(F.lit(1)).alias(ROWS_COL)
+    ).select("user_id", mean_of("_t", "_n").alias("user_avg_spend"), ROWS_COL)
     mstats = valid.groupBy("merchant_id").agg(F.avg(F.col("is_fraud").cast("double")).alias("merchant_fraud_rate"))
     mstats, small = bounded_for_broadcast(mstats)
     rows = valid.select(
         "log_offset", "transaction_id", "user_id", "merchant_id", "amount", "hour_of_day", "day_of_week"
     )
-    rows = attach(rows, ustats, "user_id")
+    rows = attach_splitting_hot_keys(rows, ustats, "user_id")
     rows = attach(rows, mstats, "merchant_id", broadcast=small)
     rows = rows.withColumns(
         {

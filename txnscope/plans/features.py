@@ -6,10 +6,11 @@ merchant) are over the whole table and include the row itself, so
 ``merchant_fraud_rate`` contains the row's own label: do not use it as a
 training feature without removing that leak.
 
-Plan shape at scale: one column-pruned pass computes merchant statistics
-(materialised and size-checked, then broadcast); the main pass joins
-card-holder statistics with one shuffle of the rows on ``user_id`` and writes
-the result. There is no whole-row window and no second whole-row shuffle.
+Plan shape at scale: column-pruned passes compute merchant statistics
+(materialised and size-checked, then broadcast) and card-holder statistics
+(checkpointed); the main pass joins the rows of hot card holders to broadcast
+statistics and shuffles the other rows once on ``user_id``, then writes. There
+is no whole-row window and no second whole-row shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,14 @@ from pyspark.sql import functions as F
 
 from txnscope.functions import features as ff
 from txnscope.functions.time import utc_date
-from txnscope.operators.group_stats import attach, bounded_for_broadcast, merchant_stats, user_stats
+from txnscope.operators.group_stats import (
+    ROWS_COL,
+    attach,
+    attach_splitting_hot_keys,
+    bounded_for_broadcast,
+    merchant_stats,
+    user_stats,
+)
 from txnscope.session import fresh_dir
 from txnscope.sources.schemas import CARD_TXN_COLUMNS
 from txnscope.sources.tables import read_card_txns, read_conformed_txns, table_path
@@ -50,7 +58,7 @@ def with_merchant_stats(rows: DataFrame, txns: DataFrame) -> DataFrame:
 def add_fraud_features(txns: DataFrame) -> DataFrame:
     """Append the 14 features to conformed transactions; returns the 26 columns in order."""
     rows = txns.withColumns({"amount_log": ff.amount_log("amount"), "amount_bin": ff.amount_bin("amount")})
-    rows = attach(rows, user_stats(txns), "user_id")
+    rows = attach_splitting_hot_keys(rows, user_stats(txns), "user_id")
     rows = with_merchant_stats(rows, txns)
     rows = rows.withColumns(
         {
@@ -71,8 +79,8 @@ def scored_transactions(txns: DataFrame) -> DataFrame:
     rows = txns.select(
         "transaction_id", "user_id", "merchant_id", "amount", "is_fraud", "hour_of_day", "day_of_week", "timestamp"
     )
-    stats = user_stats(txns).select("user_id", "user_avg_spend")
-    rows = attach(rows, stats, "user_id")
+    stats = user_stats(txns).select("user_id", "user_avg_spend", ROWS_COL)
+    rows = attach_splitting_hot_keys(rows, stats, "user_id")
     mstats, small = bounded_for_broadcast(merchant_stats(txns).select("merchant_id", "merchant_fraud_rate"))
     rows = attach(rows, mstats, "merchant_id", broadcast=small)
     time_risk = ff.time_risk_score(ff.is_night("hour_of_day"), ff.is_weekend("day_of_week"))
@@ -130,7 +138,7 @@ def amount_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     txns = read_card_txns(spark, table_path(tables_dir, "card_txns"))
-    rows = attach(txns.select("transaction_id", "user_id", "amount"), user_stats(txns), "user_id")
+    rows = attach_splitting_hot_keys(txns.select("transaction_id", "user_id", "amount"), user_stats(txns), "user_id")
     return rows.select(
         "transaction_id",
         "user_id",
