@@ -52,9 +52,11 @@ def with_positions(
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order) + [F.col(_TIEBREAK).asc()]
+    # The range split samples its input and then shuffles it: pin the input once
+    # (with its tie-breaker) so upstream work is not done twice and both passes agree.
+    source = df.withColumn(_TIEBREAK, F.monotonically_increasing_id()).checkpoint(eager=True)
     ranged = (
-        df.withColumn(_TIEBREAK, F.monotonically_increasing_id())
-        .repartitionByRange(n_parts, *keys)
+        source.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
     )
