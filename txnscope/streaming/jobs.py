@@ -4,7 +4,8 @@ Common parameters: ``landing_dir`` (the event files), ``checkpoint_dir``
 (state and progress; reuse it to resume after a stop), output folders, and
 ``trigger`` (keyword arguments for ``DataStreamWriter.trigger``; the default
 processes what has landed and stops, ``{"processingTime": "10 seconds"}``
-keeps running). Sinks are Parquet folders written exactly once per row: the
+keeps running). Wrap starts in :func:`state_partitions` to size the state
+store for the stream's volume rather than for the session's batch jobs. Sinks are Parquet folders written exactly once per row: the
 file sink through its own commit log, ``foreachBatch`` sinks by overwriting a
 folder named after the micro-batch id, so a replayed batch replaces itself.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,25 @@ def _unique(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Queries started inside ``with state_partitions(spark, n):`` get ``n`` state partitions.
+
+    Spark fixes a streaming query's shuffle and state-store partition count
+    from ``spark.sql.shuffle.partitions`` when the query first starts; this
+    sets it only while starting, then restores the session's value.
+    """
+    if not partitions:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _to_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     return (
         df.writeStream.queryName(_unique(name))
