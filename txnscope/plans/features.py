@@ -105,9 +105,17 @@ def write_feature_table(features: DataFrame, output_dir: str, partition_by: list
     return features.sparkSession.read.parquet(output_dir).count()
 
 
-def run_feature_job(spark: SparkSession, input_path: str, output_dir: str) -> int:
-    """Batch job: read card transactions, append the features, write them; returns the input row count."""
-    return write_feature_table(add_fraud_features(read_conformed_txns(spark, input_path)), output_dir)
+def run_feature_job(spark: SparkSession, input_path: str, output_dir: str, partitions: int | None = None) -> int:
+    """Batch job: read card transactions, append the features, write them; returns the input row count.
+
+    ``partitions`` spreads the input round-robin over that many tasks first
+    (one extra shuffle; useful only when the input has too few files to keep
+    the cluster busy). By default the scan's own splits are used.
+    """
+    txns = read_conformed_txns(spark, input_path)
+    if partitions:
+        txns = txns.repartition(partitions)
+    return write_feature_table(add_fraud_features(txns), output_dir)
 
 
 # ---------------------------------------------------------------------------
