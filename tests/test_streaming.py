@@ -146,3 +146,29 @@ def test_rolling_latency_keeps_latest_samples(spark, scratch, by_category):
         # latencies 1000..8000 ms; the latest five are 4000..8000
         assert final["all"]["sample_count"] == 5
         assert (final["all"]["p50"], final["all"]["p95"]) == (6000.0, 8000.0)
+
+
+def test_state_partitions_apply_only_while_starting(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, FILES[:1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with jobs.state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        query = jobs.start_window_summary(spark, landing, f"{scratch}/s", f"{scratch}/ck")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    _wait(query)
+
+
+def test_synthetic_stream_lands_valid_events(spark, scratch):
+    from conftest import data_dir
+    from txnscope.sources.events import classify_events
+    from txnscope.sources.tables import read_merchants, table_path
+    from txnscope.streaming.synthetic import generate_landing
+
+    merchants = read_merchants(spark, table_path(data_dir("sf0.001"), "merchants"))
+    landed = generate_landing(spark, merchants, f"{scratch}/landing", f"{scratch}/ck", total_rows=300, rows_per_second=300)
+    out = spark.read.parquet(f"{scratch}/landing")
+    assert out.count() == landed >= 300
+    reasons = {r["reason"] for r in classify_events(out).select("reason").distinct().collect()}
+    assert reasons == {None}
+    assert out.filter(~F.col("ingest_file").rlike(r"^events-\d{8}T\d{4}\.jsonl$")).count() == 0
