@@ -11,12 +11,12 @@ How the join runs depends on the size of the statistics:
   is checked on the materialised aggregate and they are broadcast only when
   below ``broadcast_limit_rows``, so the big side is never shuffled for them;
 - card holder statistics grow with the data, so they are joined with a
-  shuffle on ``user_id``, except for hot card holders (shared corporate cards
-  that may own a third of all rows): :func:`attach_splitting_hot_keys` finds
-  keys whose row count exceeds a share of the table (a set bounded by
-  construction), joins their rows to broadcast statistics without a shuffle,
-  and shuffles only the remaining rows. AQE's skew-join splitting remains as
-  a second line for moderate skew.
+  shuffle on ``user_id``. Hot card holders (shared corporate cards that may
+  own a third of all rows) are salted: :func:`attach_splitting_hot_keys`
+  finds keys whose row count exceeds a share of the table (a set bounded by
+  construction), spreads their rows over several salt values and repeats
+  their statistics per salt, so one shuffle carries them over many tasks.
+  AQE's skew-join splitting remains as a second line for moderate skew.
 """
 
 from __future__ import annotations
@@ -87,27 +87,42 @@ def bounded_for_broadcast(stats: DataFrame, limit_rows: int = DEFAULT_BROADCAST_
 def attach_splitting_hot_keys(
     rows: DataFrame, stats: DataFrame, key: str, rows_col: str = ROWS_COL, hot_share_divisor: int | None = None
 ) -> DataFrame:
-    """Left-join per-key ``stats`` (with a row count per key in ``rows_col``) to ``rows``, hot keys apart.
+    """Left-join per-key ``stats`` (with a row count per key in ``rows_col``) to ``rows``, salting hot keys.
 
     A key is hot when it owns more than total / ``hot_share_divisor`` rows
     (default: twice the shuffle partitions), so at most that many keys are
-    hot and their statistics can be broadcast. Their rows join without a
-    shuffle; all other rows use a shuffled join. Every row is kept once.
-    The statistics are checkpointed to the shared folder first, since they
-    are read three times.
+    hot and their list can be broadcast. A hot key's rows get a salt in
+    0..s-1, s being the key's row count over that share (rounded up), from a
+    hash of the row; its statistics row is repeated once per salt. Joining on
+    (key, salt) spreads each hot key over s tasks in a single shuffle, and the
+    big table is read once. Every row is kept once. The statistics are
+    checkpointed to the shared folder first, since they are read twice.
     """
     spark = rows.sparkSession
     divisor = hot_share_divisor or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pinned = stats.checkpoint(eager=True)
     total = pinned.agg(F.sum(rows_col)).first()[0] or 0
+    share = max(total / divisor, 1.0)
     # at most `divisor` keys can each own more than total / divisor rows
-    hot = F.broadcast(pinned.filter(F.col(rows_col) > F.lit(total / divisor)).withColumnRenamed(key, "_hot_key"))
-    marked = rows.join(
-        hot.select("_hot_key", F.lit(True).alias("_is_hot")), rows[key].eqNullSafe(hot["_hot_key"]), "left"
-    ).drop("_hot_key")
-    is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
-    hot_rows = marked.filter(is_hot).drop("_is_hot")
-    cold_rows = marked.filter(~is_hot).drop("_is_hot")
-    joined_hot = hot_rows.join(hot, hot_rows[key].eqNullSafe(hot["_hot_key"]), "inner").drop("_hot_key")
-    joined_cold = attach(cold_rows, pinned, key)
-    return joined_hot.unionByName(joined_cold).drop(rows_col)
+    hot = F.broadcast(
+        pinned.filter(F.col(rows_col) > F.lit(share)).select(
+            F.col(key).alias("_hot_key"), F.ceil(F.col(rows_col) / F.lit(share)).cast("int").alias("_salts")
+        )
+    )
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return df.join(hot, df[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+
+    salted_rows = with_salts(rows)
+    salted_rows = salted_rows.withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_salts")).cast("int")
+        ),
+    ).drop("_salts")
+    salted_stats = with_salts(pinned).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts", rows_col)
+    renamed = salted_stats.withColumnRenamed(key, "_stats_key").withColumnRenamed("_salt", "_stats_salt")
+    cond = salted_rows[key].eqNullSafe(renamed["_stats_key"]) & (salted_rows["_salt"] == renamed["_stats_salt"])
+    return salted_rows.join(renamed, cond, "left").drop("_stats_key", "_stats_salt", "_salt")

@@ -8,8 +8,8 @@ training feature without removing that leak.
 
 Plan shape at scale: column-pruned passes compute merchant statistics
 (materialised and size-checked, then broadcast) and card-holder statistics
-(checkpointed); the main pass joins the rows of hot card holders to broadcast
-statistics and shuffles the other rows once on ``user_id``, then writes. There
+(checkpointed); the main pass reads the table once, salts the rows of hot
+card holders, shuffles all rows once on (``user_id``, salt) and writes. There
 is no whole-row window and no second whole-row shuffle.
 """
 
