@@ -15,6 +15,8 @@ is no whole-row window and no second whole-row shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from txnscope.session import fresh_dir
 from txnscope.sources.schemas import CARD_TXN_COLUMNS
 from txnscope.sources.tables import read_card_txns, read_conformed_txns, table_path
 
+LOG = logging.getLogger(__name__)
+
 FEATURE_COLUMNS = CARD_TXN_COLUMNS + [
     "amount_log",
     "amount_bin",
@@ -115,7 +119,9 @@ def run_feature_job(spark: SparkSession, input_path: str, output_dir: str, parti
     txns = read_conformed_txns(spark, input_path)
     if partitions:
         txns = txns.repartition(partitions)
-    return write_feature_table(add_fraud_features(txns), output_dir)
+    rows = write_feature_table(add_fraud_features(txns), output_dir)
+    LOG.info("feature job: %d input rows, features written to %s", rows, output_dir)
+    return rows
 
 
 # ---------------------------------------------------------------------------
