@@ -38,6 +38,7 @@ CASES = [
     (reports.merchant_name_variants_query, reports.MERCHANT_NAME_VARIANTS_SQL),
     (reports.time_column_mismatches_query, reports.TIME_COLUMN_MISMATCHES_SQL),
     (reports.unknown_merchant_rows_query, reports.UNKNOWN_MERCHANT_ROWS_SQL),
+    (reports.transaction_quality_checks_query, reports.TRANSACTION_QUALITY_CHECKS_SQL),
     (reports.fraud_score_auc_query, reports.FRAUD_SCORE_AUC_SQL),
     (reports.risk_score_calibration_query, reports.RISK_SCORE_CALIBRATION_SQL),
     (events.validated_events_query, events.VALIDATED_EVENTS_SQL),

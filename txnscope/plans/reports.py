@@ -525,3 +525,28 @@ SELECT CASE WHEN pos > 0 AND neg > 0 THEN CAST((rank_sum - pos * (pos + 1) / 2.0
        CAST(pos AS BIGINT) AS positives, CAST(neg AS BIGINT) AS negatives
 FROM a
 """
+
+_QUALITY_DOMAINS_SQL = {
+    "transaction_id": "regexp_full_match(transaction_id, 'TXN[0-9]{10}')",
+    "user_id": "user_id > 0",
+    "merchant_id": "merchant_id BETWEEN 1 AND 200",
+    "merchant_name": r"length(regexp_replace(merchant_name, '^\s+|\s+$', '', 'g')) > 0",
+    "category": "category IN ('grocery', 'entertainment', 'travel', 'dining', 'utilities', 'healthcare', "
+    "'retail', 'electronics', 'insurance', 'transfer')",
+    "amount": "amount BETWEEN 0.01 AND 50000 AND NOT isnan(amount)",
+    "currency": "currency IN ('USD', 'EUR', 'GBP', 'CAD', 'AUD')",
+    "country": "country IN ('US', 'UK', 'CA', 'DE', 'FR', 'AU', 'JP', 'SG')",
+    "is_fraud": "is_fraud IN (0, 1)",
+    "hour_of_day": "hour_of_day BETWEEN 0 AND 23",
+    "day_of_week": "day_of_week BETWEEN 0 AND 6",
+    "timestamp": r"""regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                  AND TRY_CAST("timestamp" AS TIMESTAMP) IS NOT NULL""",
+}
+
+TRANSACTION_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE "{name}" IS NULL) AS null_rows,
+       COUNT(*) FILTER (WHERE "{name}" IS NOT NULL AND NOT COALESCE({check}, false)) AS out_of_domain
+FROM card_txns"""
+    for name, check in _QUALITY_DOMAINS_SQL.items()
+)
