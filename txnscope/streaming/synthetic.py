@@ -96,7 +96,8 @@ def generate_landing(
             time.sleep(poll_seconds)
     finally:
         query.stop()
-    return landed
+    # after the stop every committed micro-batch has reported its progress
+    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 def synthetic_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
