@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of whole texts through a table of distinct words.
 
 Texts are split in blocks; a block keeps its texts as positions in its own
-list of words. The words of all blocks meet in one shuffle, where each
+list of words. The words of all blocks meet in buckets by their hash, where each
 distinct word is encoded once, and its ids return to the blocks and take the
-words' places. Decoding looks every id up in the table of pieces, which is as
+words' places. Words and ids travel packed, one row per block and bucket. Decoding looks every id up in the table of pieces, which is as
 small as the vocabulary.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.llm.encoding import piece_encoder, pieces, spread
-from txnscope.llm.text import binary_array, byte_view, distinct, groups
+from txnscope.llm.text import binary_array, byte_view, distinct, groups, hash_values
 
 #: Bytes of text in a block. Larger blocks repeat fewer words between blocks and need more memory in a task.
 BLOCK_BYTES = 16 << 20
@@ -60,26 +60,47 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([x]) for x in row], [c.split()[0] for c in _BLOCK.split(", ")])
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            lengths = _unpack(batch["lengths"][i], np.int32)
-            words = binary_array(_unpack(batch["words"][i], np.uint8), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])).cast(pa.binary())
-            yield pa.record_batch([pa.array(np.full(len(words), batch["block"][i].as_py())), pa.array(np.arange(len(words), dtype=np.int32)), words], ["block", "code", "word"])
-
-
-def _encode_sorted(path: str):
-    """Encode words that come in order, so that equal ones stand together and are encoded once."""
+def _words(buckets: int):
+    """Deal the words of each block to buckets by hash, so that equal words of all blocks meet."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last, ids = piece_encoder(path), None, b""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for word in batch["word"].to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoder(word), "<u4").tobytes()
-                found.append(ids)
-            yield pa.record_batch([batch["block"], batch["code"], pa.array(found, pa.binary())], ["block", "code", "ids"])
+            for i in range(len(batch)):
+                lengths = _unpack(batch["lengths"][i], np.int32).astype(np.int64)
+                values = binary_array(_unpack(batch["words"][i], np.uint8), np.concatenate([[0], np.cumsum(lengths)]))
+                filled = np.flatnonzero(lengths)
+                bucket = np.zeros(len(lengths), np.int64)
+                bucket[filled] = (hash_values(values.take(pa.array(filled))) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+                data, offsets = byte_view(values.take(pa.array(order)))
+                rows = []
+                for k, (a, z) in enumerate(zip(np.concatenate([[0], ends[:-1]]).tolist(), ends.tolist())):
+                    if z > a:
+                        rows.append((k, batch["block"][i].as_py(), _pack(order[a:z].astype(np.int32)), _pack(lengths[order[a:z]].astype(np.int32)), _pack(data[offsets[a] : offsets[z]])))
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+                yield pa.record_batch([pa.array([r[j] for r in rows], kind) for j, kind in enumerate(kinds)], ["bucket", "block", "codes", "lengths", "words"])
+
+    return words
+
+
+def _encode_bucket(path: str):
+    """Encode the distinct words of a bucket and return each block the ids of its own."""
+
+    def encode(packs: pa.Table) -> pa.Table:
+        lengths = [_unpack(x, np.int32) for x in packs["lengths"]]
+        data = np.concatenate([_unpack(x, np.uint8) for x in packs["words"]])
+        places, values = distinct(data, np.concatenate([[0], np.cumsum(np.concatenate(lengths), dtype=np.int64)]))
+        encoder = piece_encoder(path)
+        found = [encoder(word) for word in values.to_pylist()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids, starts = np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum())), np.cumsum(sizes) - sizes
+        rows, at = [], 0
+        for own in lengths:
+            words = places[at : at + len(own)]
+            at += len(own)
+            rows.append((_pack(sizes[words].astype(np.int32)), _pack(ids[spread(starts[words], sizes[words])])))
+        return pa.table({"block": packs["block"], "codes": packs["codes"], "sizes": pa.array([r[0] for r in rows], pa.binary()), "ids": pa.array([r[1] for r in rows], pa.binary())})
 
     return encode
 
@@ -96,10 +117,9 @@ def _assemble(path: str, with_values: bool):
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
         rows = []
         table = piece_table(path)
-        order = np.argsort(words["code"].to_numpy())
-        data, offsets = byte_view(words["ids"].combine_chunks())
-        ids, starts = data.view("<u4"), offsets[:-1][order] // 4
-        lengths = np.diff(offsets)[order] // 4
+        order, sizes, ids = (np.concatenate([_unpack(x, np.int32) for x in words[c]] or [np.zeros(0, np.int32)]) for c in ("codes", "sizes", "ids"))
+        starts, lengths = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        starts[order], lengths[order] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
         decoded = [b" ".join([table[i] for i in ids[s : s + n].tolist()]) for s, n in zip(starts.tolist(), lengths.tolist())]
         for k in range(len(blocks)):
             codes, bounds = _unpack(blocks["codes"][k], np.int32), _unpack(blocks["bounds"][k], np.int64)
@@ -138,7 +158,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, with_values: bool =
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     blocks = texts.mapInArrow(_blocks, _BLOCK).repartition("block")
-    words = blocks.mapInArrow(_words, "block long, code int, word binary")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode_sorted(tokenizer_path), "block long, code int, ids binary")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = blocks.mapInArrow(_words(buckets), "bucket int, block long, codes binary, lengths binary, words binary")
+    encoded = words.groupBy("bucket").applyInArrow(_encode_bucket(tokenizer_path), "block long, codes binary, sizes binary, ids binary")
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_values
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble(tokenizer_path, with_values), schema)
