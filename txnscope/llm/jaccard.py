@@ -8,8 +8,9 @@ that may be similar, and comparing the sets settles those.
 Points of all documents would be too many for one tree. A set therefore also
 has keys: its tokens with the lowest hashes. Similar sets share keys, so each
 set of documents with a common key gets a tree of its own. Large such groups
-first link every member to one of them; after that only members that are still
-apart are searched for links.
+first link every member to one of them. After that only members that are still
+apart are searched for links, most promising pairs first, in rounds that go on
+until every pair that may be similar is compared or connected.
 """
 
 from __future__ import annotations
@@ -36,13 +37,16 @@ KEYS = 40
 #: Coordinates of a point.
 GROUPS = 64
 
-#: Groups of more sets than this link their members to one of them before they are searched.
-SMALL_GROUP = 32
+#: Groups of more sets than this first link their members to one of them, each in its LEADERS largest groups.
+SMALL_GROUP, LEADERS = 8, 2
 
 #: Sets in one search of a large group; several searches together compare all of them.
 SEARCHED = 2000
 
 _BUCKETS, _FREQUENT = 1 << 20, 1 << 16
+
+#: Bits of the filter that keeps most texts without candidates out of a shuffle. It has this size for any corpus.
+_FILTER = 1 << 24
 _WEIGHTS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -141,38 +145,74 @@ class Tree:
             yield a[near], b[near]
 
 
-def _search(table: pa.Table) -> pa.Table:
-    """Pairs of a group that may be similar and aren't known to be connected."""
-    points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
-    nodes, sizes, root, part = (table[c].to_numpy() for c in ("node", "n_shingles", "root", "part"))
-    tree = Tree(points, sizes, np.arange(len(nodes)))
-    found = list(tree.pairs(tree, points, sizes))
-    a, b = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
-    # A search over two parts of a group leaves the pairs inside a part to that part's own search.
-    kept = (nodes[a] < nodes[b]) & (root[a] != root[b]) & ((part[a] != part[b]) | (table["low"][0].as_py() == table["high"][0].as_py()))
-    return pa.table({"a": nodes[a[kept]], "b": nodes[b[kept]]})
-
-
-def _candidates(members: DataFrame) -> DataFrame:
+def _search(most: int):
+    """Find, for each member of a group, the ``most`` likeliest others that it isn't connected to; a null says there are more."""
+
+    def search(table: pa.Table) -> pa.Table:
+        nodes, sizes, root, part = (table[c].to_numpy() for c in ("node", "n_shingles", "root", "part"))
+        names, root, counts = np.unique(root, return_inverse=True, return_counts=True)
+        # Every pair that is apart has a member outside the largest component.
+        rest = np.flatnonzero(root != counts.argmax())
+        empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        if not len(rest):
+            return empty
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+        found = list(Tree(points, sizes, rest).pairs(Tree(points, sizes, np.arange(len(nodes))), points, sizes))
+        if not found:
+            return empty
+        a, b = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        # A search over two parts of a group leaves the pairs inside a part to that part's own search.
+        within = table["low"][0].as_py() == table["high"][0].as_py()
+        kept = (root[a] != root[b]) & (within | (part[a] != part[b]))
+        a, b = a[kept], b[kept]
+        likely = np.concatenate([np.minimum(points[a[i : i + 65536]], points[b[i : i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)]) / (sizes[a] + sizes[b])
+        order = np.lexsort((nodes[b], -likely, a))
+        a, b = a[order], b[order]
+        place = np.arange(len(a)) - np.searchsorted(a, a)
+        more = np.unique(a[place == most])
+        a, b = a[place < most], b[place < most]
+        low, high = np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])
+        return pa.table({"a": pa.array(np.append(low, nodes[more])), "b": pa.concat_arrays([pa.array(high), pa.nulls(len(more), pa.int64())])})
+
+    return search
+
+
+def _candidates(members: DataFrame, most: int) -> DataFrame:
     """Search every group of ``members`` (group, size, node, root, n_shingles, point); large ones in several parts."""
     parts = F.ceil(F.col("size") / SEARCHED).cast("int")
     split = members.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     split = split.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")}).drop("with", "size")
-    return split.groupBy("group", "low", "high").applyInArrow(_search, "a long, b long").distinct()
+    return split.groupBy("group", "low", "high").applyInArrow(_search(most), "a long, b long").distinct()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()
-    for batch in batches:
-        for start, end in groups(batch["text"]):
-            texts = batch["text"].slice(start, end - start)
-            nodes = [set_hash(s) if len(s) else None for s in shingle_sets(texts)]
-            new = []
-            for i, node in enumerate(nodes):
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    new.append(i)
-            yield pa.record_batch({"node": pa.array([nodes[i] for i in new], pa.int64()), "text": texts.take(pa.array(new, pa.int64()))})
+def _texts(shared):
+    """The text of each set that passes the filter, once per task."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for start, end in groups(batch["text"]):
+                part = batch["text"].slice(start, end - start)
+                nodes = [set_hash(s) if len(s) else None for s in shingle_sets(part)]
+                new = []
+                for i, node in enumerate(nodes):
+                    if node is not None and shared.value[node % _FILTER] and node not in seen:
+                        seen.add(node)
+                        new.append(i)
+                yield pa.record_batch({"node": pa.array([nodes[i] for i in new], pa.int64()), "text": part.take(pa.array(new, pa.int64()))})
+
+    return texts
+
+
+def _filter(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of all given nodes are set."""
+    bit = F.pmod("node", F.lit(_FILTER))
+    placed = nodes.select((bit / 32).cast("int").alias("word"), (bit % 32).cast("int").alias("place"))
+    words = placed.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, place))").alias("bits"))
+    packed = np.zeros(_FILTER // 32, "<u4")
+    for r in words.collect():
+        packed[r.word] = r.bits
+    return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,23 +265,29 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     keyed = signed.where("keys is not null").select("node", F.explode("keys").alias("key"))
     # Many keys of near copies have the same members. The members' sum names such a group, so that it is searched once.
-    by_key = keyed.distinct().groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.sum(F.shiftrightunsigned("node", 20)).alias("sum"))
-    shared = by_key.where("size > 1").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
+    by_key = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last"), F.sum(F.shiftrightunsigned("node", 20)).alias("sum"))
+    shared = by_key.where("first != last").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
     members = _stored(keyed.join(shared, "key").select("group", "size", "first", "node").distinct(), "members")
 
     points = signed.where("point is not null").select("node", "n_shingles", "point").dropDuplicates(["node"])
     wanted = members.select("node").distinct()
-    sources = _stored(texts.select("text").mapInArrow(_texts, "node long, text string").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    sources = _stored(texts.select("text").mapInArrow(_texts(spark.sparkContext.broadcast(_filter(wanted))), "node long, text string").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
     small = members.where(F.col("size") <= SMALL_GROUP).withColumn("root", F.col("node"))
-    stars = members.where(F.col("size") > SMALL_GROUP).where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = _stored(_verified(_candidates(small.drop("first").join(points, "node")).union(stars).distinct(), sources), "links")
-
-    roots = components(links)
-    large = members.where(F.col("size") > SMALL_GROUP).join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = large.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
-    rest = _stored(_verified(_candidates(large.join(apart, "group").drop("first").join(points, "node")), sources), "links")
-    if not rest.isEmpty():
-        roots = components(links.union(rest))
+    leaders = members.where(F.col("size") > SMALL_GROUP).where("node != first").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("size", "first")), False).alias("first"))
+    stars = leaders.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.slice("first.first", 1, LEADERS))).alias("b"))
+    links = _stored(_verified(_candidates(small.drop("first").join(points, "node"), SMALL_GROUP).union(stars).distinct(), sources), "links")
+
+    roots, most, more = components(links), 1, True
+    while more:
+        large = members.where(F.col("size") > SMALL_GROUP).join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = large.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
+        pairs = _stored(_candidates(large.join(apart, "group").drop("first").join(points, "node"), most), "pairs")
+        more = not pairs.where("b is null").isEmpty()
+        found = _stored(_verified(pairs.where("b is not null"), sources), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = components(links)
+        most *= 16
 
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
