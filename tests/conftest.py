@@ -5,21 +5,15 @@ TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 table fo
 
 from __future__ import annotations
 
-import datetime
-import math
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
+from tablecheck import data_dir
 from txnscope.session import RECOMMENDED_CONF
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -51,51 +45,3 @@ def mid_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="txnscope-case-")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, Row):
-        v = v.asDict()
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
-
-
-def assert_same_rows(spark_df, duck_rows, float_tol=1e-6):
-    """Order-insensitive comparison of a Spark result with DuckDB rows, floats to a tolerance."""
-    got = rows_of([tuple(r) for r in spark_df.collect()])
-    want = rows_of(duck_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (g, w)
-            else:
-                assert a == b, (g, w)
-
-
-def duck_query(sql: str, tables_dir: str, tables=("card_txns", "merchants", "event_log")):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()

@@ -28,6 +28,11 @@ CASES = [
     ('{"timestamp": "2026-03-02 00:00:01", "category": 7, "amount": 1.0}', "corrupt"),
     ('{"timestamp": "2026-03-02 00:00:01", "category": "travel", "amount": 1.0, "user_id": 1.5}', "corrupt"),
     ('{"timestamp": "2026-03-02 00:00:01", "category": "travel", "amount": 1.0} trailing', "corrupt"),
+    (GOOD % "2026-03-02 00:00:01" + "\t\n ", None),
+    (GOOD % "2026-03-02 00:00:01" + " " + GOOD % "2026-03-02 00:00:01", "corrupt"),
+    (GOOD % "2026-03-02 00:00:01" + "," + GOOD % "2026-03-02 00:00:01", "corrupt"),
+    (GOOD % "2026-03-02 00:00:01" + "}", "corrupt"),
+    (GOOD % "2026-03-02 00:00:01" + " junk}", "corrupt"),
     ("{}", "bad_timestamp"),
     ('{"timestamp": "junk", "category": "travel", "amount": 1.0}', "bad_timestamp"),
     ('{"timestamp": null, "category": "travel", "amount": 1.0}', "bad_timestamp"),

@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tablecheck import data_dir
 from txnscope.plans import events, features, model, profiles, reports, synthetic
 from txnscope.sources.tables import read_card_txns, read_conformed_txns, read_merchants, table_path
 

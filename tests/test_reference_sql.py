@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_query
+from tablecheck import assert_same_rows, data_dir, duck_query
 from txnscope.plans import events, features, profiles, reports
 
 CASES = [

@@ -160,7 +160,7 @@ def test_state_partitions_apply_only_while_starting(spark, scratch):
 
 
 def test_synthetic_stream_lands_valid_events(spark, scratch):
-    from conftest import data_dir
+    from tablecheck import data_dir
     from txnscope.sources.events import classify_events
     from txnscope.sources.tables import read_merchants, table_path
     from txnscope.streaming.synthetic import generate_landing
@@ -172,3 +172,32 @@ def test_synthetic_stream_lands_valid_events(spark, scratch):
     reasons = {r["reason"] for r in classify_events(out).select("reason").distinct().collect()}
     assert reasons == {None}
     assert out.filter(~F.col("ingest_file").rlike(r"^events-\d{8}T\d{4}\.jsonl$")).count() == 0
+
+
+def test_run_summary_after_a_restart(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    bad = [("{oops", 2)]  # made up: not a JSON object
+    nxt = land(landing, [FILES[0] + bad, FILES[1]])
+    _wait(jobs.start_run_summary(spark, landing, f"{scratch}/s", f"{scratch}/ck"))
+    land(landing, FILES[2:], first_index=2, offset_start=nxt)
+    _wait(jobs.start_run_summary(spark, landing, f"{scratch}/s", f"{scratch}/ck"))
+    row = jobs.read_run_summary(spark, f"{scratch}/s").first()
+    # Windows 0, 10 and 30 are over by 60 s - 5 s; the last delivery came 61 s after the first one.
+    assert row[:4] == (9, 1, 1, 3)
+    assert row["throughput"] == pytest.approx(9 / 61)
+    # Latencies in order: 1, 1, 1, 1, 1.001, 2, 2, 5, 58 s.
+    assert (row["p50"], row["p95"], row["p99"], row["sample_count"]) == (1001.0, 58000.0, 58000.0, 9)
+
+
+def test_dedup_keeps_the_least_offset_across_files_and_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+
+    def event(name, at):
+        return (payload(at, "grocery", 1.0, transaction_id=name), at + 1)
+
+    nxt = land(landing, [[event("a", 1), event("a", 1), event("b", 2)], [event("b", 2), event("c", 3)]])
+    _wait(jobs.start_dedup(spark, landing, f"{scratch}/d", f"{scratch}/ck"))
+    land(landing, [[event("a", 1), event("d", 4), event("c", 3)]], first_index=2, offset_start=nxt)
+    _wait(jobs.start_dedup(spark, landing, f"{scratch}/d", f"{scratch}/ck"))
+    kept = sorted((r["transaction_id"], r["log_offset"]) for r in spark.read.parquet(f"{scratch}/d").collect())
+    assert kept == [("a", 0), ("b", 2), ("c", 4), ("d", 6)]

@@ -16,5 +16,5 @@ def strip_whitespace(text) -> Column:
 
 
 def loose_key(text) -> Column:
-    """Comparison key: surrounding white space removed, then lower-cased."""
-    return F.lower(strip_whitespace(text))
+    """Comparison key: surrounding white space removed and case folded, so that ß equals SS."""
+    return F.upper(strip_whitespace(text))

@@ -100,8 +100,11 @@ def write_feature_table(features: DataFrame, output_dir: str, partition_by: list
     The count comes from the written files, where Parquet keeps row counts in
     its footers, so the input is not computed a second time. With
     ``partition_by`` every folder holds one value of those columns; rows are
-    only sorted within each task before writing, not shuffled again.
+    first brought together by them, in pieces of even size, so that the number
+    of files doesn't grow with the number of tasks.
     """
+    if partition_by:
+        features = features.hint("rebalance", *partition_by)
     writer = features.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -125,7 +125,8 @@ def merge_user_profiles(spark: SparkSession, batch: DataFrame, target_dir: str)
     ledger_dir = f"{target_dir}/ledger"
     keys = _ledger_keys(batch)
     if path_exists(spark, ledger_dir):
-        ledger = spark.read.parquet(ledger_dir)
+        # A run that died while writing may have left a folder without any finished file.
+        ledger = spark.read.schema(keys.schema).parquet(ledger_dir)
         cond = None
         for c in ["user_id", "transaction_id", "amount", "timestamp"]:
             term = keys[c].eqNullSafe(ledger[c])
@@ -135,7 +136,7 @@ def merge_user_profiles(spark: SparkSession, batch: DataFrame, target_dir: str)
         new_keys = keys
     new_keys.write.mode("append").parquet(ledger_dir)
 
-    ledger = spark.read.parquet(ledger_dir)
+    ledger = spark.read.schema(keys.schema).parquet(ledger_dir)
     touched = keys.select("user_id").distinct()
     fresh = (
         ledger.join(touched, ledger["user_id"].eqNullSafe(touched["user_id"]), "left_semi")

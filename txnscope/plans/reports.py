@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions import features as ff
@@ -70,7 +70,7 @@ def riskiest_users(txns: DataFrame, k: int = 50) -> DataFrame:
 
 
 def merchant_fraud_ranking(txns: DataFrame) -> DataFrame:
-    """Merchants by fraud rate. The ranking window runs over one row per merchant, a set bounded by the directory."""
+    """Merchants by fraud rate, ranked without gathering them in one task."""
     per = (
         txns.filter(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id")
@@ -78,8 +78,8 @@ def merchant_fraud_ranking(txns: DataFrame) -> DataFrame:
         .withColumn("fraud_rows", F.col("fraud_rows").cast("bigint"))
         .withColumn("fraud_rate", F.col("fraud_rows") / F.col("txn_rows"))
     )
-    order = Window.orderBy(F.col("fraud_rate").desc(), F.col("fraud_rows").desc(), F.col("merchant_id").asc())
-    return per.select(F.row_number().over(order).cast("int").alias("rank"), "merchant_id", "txn_rows", "fraud_rows", "fraud_rate")
+    placed = with_positions(per, [F.col("fraud_rate").desc(), F.col("fraud_rows").desc(), F.col("merchant_id").asc()])
+    return placed.select((F.col("position") + 1).cast("int").alias("rank"), "merchant_id", "txn_rows", "fraud_rows", "fraud_rate")
 
 
 # ---------------------------------------------------------------------------
@@ -487,8 +487,8 @@ MERCHANT_NAME_VARIANTS_SQL = r"""
 WITH p AS (SELECT merchant_id, merchant_name, COUNT(*) AS rows FROM card_txns WHERE merchant_id IS NOT NULL GROUP BY 1, 2)
 SELECT p.merchant_id, p.merchant_name, p.rows, m.merchant_name AS directory_name,
        COALESCE(p.merchant_name = m.merchant_name, false) AS matches_exactly,
-       COALESCE(lower(regexp_replace(p.merchant_name, '^\s+|\s+$', '', 'g'))
-                = lower(regexp_replace(m.merchant_name, '^\s+|\s+$', '', 'g')), false) AS matches_loosely
+       COALESCE(upper(replace(regexp_replace(p.merchant_name, '^\s+|\s+$', '', 'g'), 'ß', 'ss'))
+                = upper(replace(regexp_replace(m.merchant_name, '^\s+|\s+$', '', 'g'), 'ß', 'ss')), false) AS matches_loosely
 FROM p LEFT JOIN merchants m ON p.merchant_id = m.merchant_id
 """
 

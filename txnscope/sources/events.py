@@ -26,6 +26,7 @@ from txnscope.sources.schemas import (
     VALID_EVENT_COLUMNS,
 )
 
+_END = "~end"
 _STRING_KINDS = r"^(STRING|VOID)$"
 _INTEGER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\)|VOID)$"
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)$"
@@ -54,9 +55,12 @@ def classify_events(log: DataFrame) -> DataFrame:
     the eleven other payload fields typed as declared, and ``reason``.
     """
     text = F.col("payload")
-    parsed = _pinned(log, [F.try_parse_json(text).alias("_v")])
+    # Put in a list before an end mark, a payload is one value exactly if the mark comes second.
+    listed = _pinned(log, [F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))).alias("_list")])
+    second = F.try_variant_get("_list", "$[1]", "string")
+    parsed = _pinned(listed, [F.when(second == _END, F.try_variant_get("_list", "$[0]", "variant")).alias("_v")]).drop("_list")
     v = F.col("_v")
-    kinds_ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(text).endswith("}")
+    kinds_ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     for key in PAYLOAD_STRING_KEYS:
         kinds_ok = kinds_ok & _kind_ok(v, key, _STRING_KINDS)
     for key in PAYLOAD_INTEGER_KEYS:

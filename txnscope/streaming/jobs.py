@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnscope.functions import features as ff
 from txnscope.functions.money import exact_sum, mean_of, to_double
+from txnscope.functions.time import latency_ms
 from txnscope.operators.group_stats import bounded_for_broadcast
 from txnscope.operators.windows import (
     window_category_stats,
@@ -29,9 +30,9 @@ from txnscope.operators.windows import (
     window_records_from_stats,
     window_totals,
 )
-from txnscope.session import hadoop_path, path_exists
+from txnscope.session import hadoop_path, list_names, path_exists
 from txnscope.sources.events import rejected_events, valid_events
-from txnscope.streaming.latency import rolling_latency_percentiles
+from txnscope.streaming.latency import percentile_values, rolling_latency_percentiles
 from txnscope.streaming.source import classified_event_stream
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -216,7 +217,9 @@ def start_quarantine(spark, landing_dir, output_dir, checkpoint_dir, files_per_t
 def start_dedup(
     spark, landing_dir, output_dir, checkpoint_dir, horizon: str | None = None, files_per_trigger=1, trigger=None
 ) -> StreamingQuery:
-    """Keep the first delivery of each transaction id; events without an id are all kept.
+    """Keep the delivery with the least offset of each transaction id; events without an id are all kept.
+
+    Files must arrive in the order of their offsets.
 
     Without ``horizon`` every id seen stays in the state store (exact over the
     whole stream; use the RocksDB state store provider for large id sets).
@@ -224,15 +227,27 @@ def start_dedup(
     arrival-time watermark passes them, bounding state by traffic per horizon.
     """
     valid = valid_events(classified_event_stream(spark, landing_dir, files_per_trigger))
+    columns = ["log_offset", "arrival_time", "event_time", "transaction_id", "category", "amount"]
     keyed = valid.withColumn(
         "_dedup_key", F.coalesce(F.col("transaction_id"), F.concat(F.lit("\u0000offset:"), F.col("log_offset").cast("string")))
     )
     if horizon:
         kept = keyed.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(["_dedup_key"])
-    else:
-        kept = keyed.dropDuplicates(["_dedup_key"])
-    out = kept.select("log_offset", "arrival_time", "event_time", "transaction_id", "category", "amount")
-    return _to_parquet(out, output_dir, checkpoint_dir, trigger, "dedup_events")
+        return _to_parquet(kept.select(*columns), output_dir, checkpoint_dir, trigger, "dedup_events")
+
+    # The least offset per id is the same whichever task reads a delivery first. A redelivery
+    # reports its id again with the old offset, which lies below those of this trigger.
+    first = keyed.groupBy("_dedup_key").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
+    ledger = f"{checkpoint_dir}/offset_ledger"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = int(_read_text(spark, f"{ledger}/{batch_id - 1}") or -1) if batch_id else -1
+        out = f"{output_dir}/batch_id={batch_id}"
+        batch.where(F.col("log_offset") > before).write.mode("overwrite").parquet(out)
+        highest = spark.read.parquet(out).agg(F.max("log_offset")).first()[0]
+        _write_text(spark, f"{ledger}/{batch_id}", str(before if highest is None else highest))
+
+    return _per_batch(first, write, checkpoint_dir, trigger, "dedup_events", mode="update")
 
 
 def write_risk_profiles(txns: DataFrame, profiles_dir: str) -> None:
@@ -381,3 +396,79 @@ def start_batch_health(
         rows.unpersist()
 
     return _per_batch(classified, process, f"{checkpoint_dir}/health", trigger, "batch_health")
+
+
+# ---------------------------------------------------------------------------
+# Run summary
+
+
+def start_run_summary(
+    spark: SparkSession,
+    landing_dir: str,
+    summary_dir: str,
+    checkpoint_dir: str,
+    size_seconds: int = 10,
+    delay_seconds: int = 5,
+    n_max: int = 10_000,
+    files_per_trigger: int = 1,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the totals of a run up to date: counts, windows, arrival span and the latest ``n_max`` latencies.
+
+    Each trigger adds its own figures to those of the one before and writes
+    them under its batch id, so a replayed trigger counts once. Events are
+    late by the rule of :func:`start_batch_health`. Of windows only those that
+    can still admit events are remembered one by one. Read the result with
+    :func:`read_run_summary`.
+    """
+    classified = classified_event_stream(spark, landing_dir, files_per_trigger)
+    size, delay = size_seconds * 1_000_000, delay_seconds * 1_000_000
+
+    def state(batch_id: int) -> dict:
+        text = _read_text(spark, f"{summary_dir}/state/{batch_id}") if batch_id >= 0 else None
+        return json.loads(text) if text else {"processed": 0, "rejected": 0, "late": 0, "closed": 0, "open": [], "latest": None, "first": None, "last": None}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before, horizon = state(batch_id - 1), state(batch_id - 2)["latest"]
+        valid, event, arrival = F.col("reason").isNull(), F.unix_micros("event_time"), F.unix_micros("arrival_time")
+        start = (F.floor(event / F.lit(size)) * F.lit(size)).cast("bigint")
+        late = valid & (start + F.lit(size) <= F.lit(horizon - delay)) if horizon is not None else F.lit(False)
+        rows = batch.select(valid.alias("valid"), late.alias("late"), start.alias("start"), event.alias("event"), arrival.alias("arrival"), "log_offset", latency_ms("arrival_time", "event_time").alias("latency_ms")).persist()
+        found = rows.agg(
+            F.count_if("valid").alias("processed"),
+            F.count_if(~F.col("valid")).alias("rejected"),
+            F.count_if("late").alias("late"),
+            F.max(F.when(F.col("valid"), F.col("event"))).alias("latest"),
+            F.min(F.when(F.col("valid"), F.col("arrival"))).alias("first"),
+            F.max(F.when(F.col("valid"), F.col("arrival"))).alias("last"),
+            F.collect_set(F.when(F.col("valid") & ~F.col("late"), F.col("start"))).alias("open"),
+        ).first()
+        newest = rows.where("valid").select("arrival", "log_offset", "latency_ms").orderBy(F.desc("arrival"), F.desc("log_offset")).limit(n_max)
+        newest.write.mode("overwrite").parquet(f"{summary_dir}/samples/batch_id={batch_id}")
+        rows.unpersist()
+        after = {k: before[k] + found[k] for k in ("processed", "rejected", "late")}
+        for k, pick in (("latest", max), ("first", min), ("last", max)):
+            after[k] = pick((x for x in (before[k], found[k]) if x is not None), default=None)
+        windows = set(before["open"]) | set(found["open"])
+        # The next trigger judges lateness by the greatest event time before this one.
+        done = {w for w in windows if before["latest"] is not None and w + size <= before["latest"] - delay}
+        after |= {"closed": before["closed"] + len(done), "open": sorted(windows - done)}
+        _write_text(spark, f"{summary_dir}/state/{batch_id}", json.dumps(after))
+
+    return _per_batch(classified, process, checkpoint_dir, trigger, "run_summary")
+
+
+def read_run_summary(spark: SparkSession, summary_dir: str, size_seconds: int = 10, delay_seconds: int = 5, n_max: int = 10_000) -> DataFrame:
+    """One row of totals after the last finished trigger; a run that has seen nothing gives zeros."""
+    schema = "total_processed long, total_rejected long, late_dropped long, windows_emitted long, throughput double, p50 double, p95 double, p99 double, sample_count long"
+    done = [int(name) for name in list_names(spark, f"{summary_dir}/state") if name.isdigit()]
+    if not done:
+        return spark.createDataFrame([(0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, 0)], schema)
+    now = json.loads(_read_text(spark, f"{summary_dir}/state/{max(done)}"))
+    samples = spark.read.schema("arrival long, log_offset long, latency_ms double, batch_id long").parquet(f"{summary_dir}/samples")
+    newest = samples.where(F.col("batch_id") <= max(done)).orderBy(F.desc("arrival"), F.desc("log_offset")).limit(n_max).select("latency_ms").toPandas()["latency_ms"].to_numpy()
+    points = percentile_values(newest)
+    emitted = now["closed"] + sum(w + size_seconds * 1_000_000 <= now["latest"] - delay_seconds * 1_000_000 for w in now["open"])
+    span = (now["last"] - now["first"]) / 1e6 if now["processed"] else 0.0
+    row = (now["processed"], now["rejected"], now["late"], emitted, now["processed"] / span if span else 0.0, points["p50"], points["p95"], points["p99"], len(newest))
+    return spark.createDataFrame([row], schema)

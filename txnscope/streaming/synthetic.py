@@ -87,21 +87,26 @@ def generate_landing(
     import time
 
     query = start_synthetic_landing(spark, merchant_names, landing_dir, checkpoint_dir, rows_per_second, seed)
-    landed = 0
+    # Progress reports are kept for a while only, so each batch is noted as it comes.
+    landed: dict[int, int] = {}
+
+    def note() -> None:
+        landed.update((p["batchId"], p["numInputRows"]) for p in query.recentProgress)
+
     try:
-        while landed < total_rows:
+        while sum(landed.values()) < total_rows:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
-            landed = sum(p["numInputRows"] for p in query.recentProgress)
             time.sleep(poll_seconds)
+            note()
     finally:
         query.stop()
-    # after the stop every committed micro-batch has reported its progress
-    return sum(p["numInputRows"] for p in query.recentProgress)
+    note()
+    return sum(landed.values())
 
 
-def synthetic_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land as many synthetic deliveries as the given event log holds, at a rate of a fifth of that per second.
+def synthetic_stream_query(spark: SparkSession, tables_dir: str, rows_per_second: int = 2000) -> DataFrame:
+    """Land as many synthetic deliveries as the given event log holds, at a set rate.
 
     Merchant names come from the given directory; the landed folder is read back.
     """
@@ -111,5 +116,5 @@ def synthetic_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = read_event_log(spark, table_path(tables_dir, "event_log")).count()
     merchants = read_merchants(spark, table_path(tables_dir, "merchants"))
     run = fresh_dir(spark, "synthetic_stream")
-    generate_landing(spark, merchants, f"{run}/landing", f"{run}/checkpoint", target, rows_per_second=max(100, target // 5))
+    generate_landing(spark, merchants, f"{run}/landing", f"{run}/checkpoint", target, rows_per_second)
     return spark.read.parquet(f"{run}/landing").select("log_offset", "ingest_file", "arrival_time", "payload")
