@@ -17,10 +17,11 @@ from txnscope.session import fresh_dir
 from txnscope.sources.tables import table_path
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``; rows without id are kept."""
+def _keep(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``chosen``, repeated ones only once if wanted; rows without id are kept."""
     wanted = chosen.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.where("doc_id is not null").join(wanted, F.col("doc_id") == F.col("_kept_id"), "left_semi").union(docs.where("doc_id is null"))
+    kept = docs.where("doc_id is not null").join(wanted, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    return (kept.dropDuplicates(["doc_id", "text"]) if once else kept).union(docs.where("doc_id is null"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones."""
-    return _keep(docs, jaccard.similar_groups(docs).where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    return _keep(docs, jaccard.similar_groups(docs).where("doc_id = component_id"), once=True)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
