@@ -133,7 +133,7 @@ def test_license_notices(docs):
     assert tuple(got[0]) == (0, 0, 0, None, None, "", "", 0.0)
     assert got[14].base_labels == "apache-2,cc-by-nc,mit"
     assert (got[14].n_words, got[14].n_base, got[14].first_word, got[14].last_word) == (15, 3, 3, 12)
-    assert (got[15].labels, got[15].score) == ("cc-by-nc-4.0,gpl-2.0-only,mit", 1.0)
+    assert (got[15].labels, got[15].score) == ("cc-by-nc,cc-by-nc-4.0,gpl-2.0-only,mit", 1.0)
     assert licenses.evaluate("GPL-2.0-only WITH Classpath-exception-2.0 AND MIT") == ({"gpl-2.0-only", "mit"}, 0.5)
     assert licenses.evaluate("(mit and") == ({"mit"}, 1.0)
 

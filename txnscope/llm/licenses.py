@@ -139,13 +139,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = places.get(row, [])
                 base = [(at, label) for at, phrase, label in own if phrase in BASE_PHRASES]
                 notices = {label for _, _, label in own if label}
-                values, names = [openness(x) for x in notices], set(notices)
+                values, tagged = [], set()
                 if any(phrase == TAG for _, phrase, _ in own):
                     for found in _EXPRESSION.findall((part["text"][row].as_py() or "").encode().lower()):
                         licences, value = evaluate(found.decode())
                         if licences:
-                            names |= licences
+                            tagged |= licences
                             values.append(value)
+                # A phrase that is part of a tagged licence's name says nothing beyond the expression.
+                values += [openness(x) for x in notices if not any(t.startswith(x) for t in tagged)]
+                names = notices | tagged
                 at = [a for a, _ in base]
                 results.append((int(firsts[row + 1] - firsts[row]), len(base), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in base})), ",".join(sorted(names)), min(values, default=0.0)))
             kinds = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}
