@@ -11,6 +11,9 @@ set of documents with a common key gets a tree of its own. Large such groups
 first link every member to one of them. After that only members that are still
 apart are searched for links, most promising pairs first, in rounds that go on
 until every pair that may be similar is compared or connected.
+
+Before any texts are fetched, a pair must also share enough of its lowest
+hashes, which a small bitmap per set tells. So only texts of likely pairs move.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ SMALL_GROUP, LEADERS = 8, 2
 #: Sets in one search of a large group; several searches together compare all of them.
 SEARCHED = 2000
 
+#: Bits of the sketch of a set, in which each of its ``KEYS`` lowest hashes sets one.
+SKETCH = 512
+
 _BUCKETS, _FREQUENT = 1 << 20, 1 << 16
 
 #: Bits of the filter that keeps most texts without candidates out of a shuffle. It has this size for any corpus.
@@ -94,21 +100,22 @@ def _signatures(shared):
                 rows = []
                 for shingles in shingle_sets(batch["text"].slice(start, end - start)):
                     if not len(shingles):
-                        rows.append((0, None, None, None))
+                        rows.append((0, None, None, None, None))
                         continue
                     node = set_hash(shingles)
                     if node in seen:
-                        rows.append((len(shingles), node, None, None))
+                        rows.append((len(shingles), node, None, None, None))
                         continue
                     seen.add(node)
                     keys = shingles[:KEYS]
+                    sketch = np.bincount((keys % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) > 0
                     common = frequent[(keys % np.uint64(_BUCKETS)).astype(np.int64)]
                     # Of three quarters of the keys a similar set shares some, so a few that half the corpus has can go.
                     keys = keys[~common] if 4 * common.sum() <= len(keys) else keys
                     point = np.bincount((mix(shingles) >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                    rows.append((len(shingles), node, point.astype("<u4").tobytes(), keys.astype(np.int64)))
-                columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))]
-                yield pa.record_batch([batch["doc_id"].slice(start, end - start), *columns], ["doc_id", "n_shingles", "node", "point", "keys"])
+                    rows.append((len(shingles), node, point.astype("<u4").tobytes(), np.packbits(sketch).tobytes(), keys.astype(np.int64)))
+                columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
+                yield pa.record_batch([batch["doc_id"].slice(start, end - start), *columns], ["doc_id", "n_shingles", "node", "point", "sketch", "keys"])
 
     return signatures
 
@@ -118,6 +125,27 @@ def _may_match(a: np.ndarray, b: np.ndarray, size_a, size_b) -> np.ndarray:
     return (100 + PERCENT) * np.minimum(a, b).sum(-1, dtype=np.int64) >= PERCENT * (size_a + size_b)
 
 
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH // 64)
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of common bits in two sketches, or -1 if the sets can't be similar.
+
+    Of the 40 lowest hashes of the union of similar sets, 32 are expected in
+    both; fewer than 9 are so with a chance of about 1e-14. Small sets have some slack.
+    """
+    both = np.bitwise_count(a & b).sum(-1, dtype=np.int64)
+    least = np.minimum(np.bitwise_count(a).sum(-1, dtype=np.int64), np.bitwise_count(b).sum(-1, dtype=np.int64))
+    return np.where(4 * both >= least - 4, both / np.maximum(least, 1), -1.0)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = _likeness(_sketches(batch["sketch_a"]), _sketches(batch["sketch_b"])) >= 0
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 class Tree:
     """An R-tree node over some points: the largest coordinates and the smallest set below it."""
 
@@ -165,7 +193,9 @@ def _search(most: int):
         within = table["low"][0].as_py() == table["high"][0].as_py()
         kept = (root[a] != root[b]) & (within | (part[a] != part[b]))
         a, b = a[kept], b[kept]
-        likely = np.concatenate([np.minimum(points[a[i : i + 65536]], points[b[i : i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)]) / (sizes[a] + sizes[b])
+        sketches = _sketches(table["sketch"])
+        likely = np.concatenate([_likeness(sketches[a[i : i + 65536]], sketches[b[i : i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)])
+        a, b, likely = a[likely >= 0], b[likely >= 0], likely[likely >= 0]
         order = np.lexsort((nodes[b], -likely, a))
         a, b = a[order], b[order]
         place = np.arange(len(a)) - np.searchsorted(a, a)
@@ -178,7 +208,7 @@ def _search(most: int):
 
 
 def _candidates(members: DataFrame, most: int) -> DataFrame:
-    """Search every group of ``members`` (group, size, node, root, n_shingles, point); large ones in several parts."""
+    """Search every group of ``members`` (group, size, node, root, n_shingles, point, sketch); large ones in several parts."""
     parts = F.ceil(F.col("size") / SEARCHED).cast("int")
     split = members.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     split = split.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")}).drop("with", "size")
@@ -229,8 +259,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of sets (a, b) that are similar, by comparing all of both."""
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of sets (a, b) that are similar, by comparing all of both; only their texts are fetched from ``docs``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(wanted))
+    found = docs.select("text").mapInArrow(_texts(shared), "node long, text string").join(wanted, "node", "left_semi")
+    texts = _stored(found.dropDuplicates(["node"]), "texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
@@ -260,7 +294,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     counted = texts.select("text").mapInArrow(_frequent, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     frequent = np.zeros(_BUCKETS, bool)
     frequent[[r.bucket for r in counted.orderBy(F.desc("n"), "bucket").limit(_FREQUENT).collect()]] = True
-    schema = f"doc_id {id_type}, n_shingles long, node long, point binary, keys array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, node long, point binary, sketch binary, keys array<long>"
     signed = _stored(texts.mapInArrow(_signatures(spark.sparkContext.broadcast(frequent)), schema), "signatures")
 
     keyed = signed.where("keys is not null").select("node", F.explode("keys").alias("key"))
@@ -269,13 +303,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = by_key.where("first != last").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
     members = _stored(keyed.join(shared, "key").select("group", "size", "first", "node").distinct(), "members")
 
-    points = signed.where("point is not null").select("node", "n_shingles", "point").dropDuplicates(["node"])
-    wanted = members.select("node").distinct()
-    sources = _stored(texts.select("text").mapInArrow(_texts(spark.sparkContext.broadcast(_filter(wanted))), "node long, text string").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    points = signed.where("point is not null").select("node", "n_shingles", "point", "sketch").dropDuplicates(["node"])
     small = members.where(F.col("size") <= SMALL_GROUP).withColumn("root", F.col("node"))
     leaders = members.where(F.col("size") > SMALL_GROUP).where("node != first").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("size", "first")), False).alias("first"))
     stars = leaders.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.slice("first.first", 1, LEADERS))).alias("b"))
-    links = _stored(_verified(_candidates(small.drop("first").join(points, "node"), SMALL_GROUP).union(stars).distinct(), sources), "links")
+    sketches = points.select("node", "sketch")
+    stars = stars.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").mapInArrow(_alike, "a long, b long")
+    first = _stored(_candidates(small.drop("first").join(points, "node"), SMALL_GROUP).union(stars).distinct(), "pairs")
+    links = _stored(_verified(first, texts), "links")
 
     roots, most, more = components(links), 1, True
     while more:
@@ -283,9 +318,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         apart = large.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
         pairs = _stored(_candidates(large.join(apart, "group").drop("first").join(points, "node"), most), "pairs")
         more = not pairs.where("b is null").isEmpty()
-        found = _stored(_verified(pairs.where("b is not null"), sources), "links")
-        if not found.isEmpty():
-            links = links.union(found)
+        if not pairs.where("b is not null").isEmpty():
+            links = links.union(_stored(_verified(pairs.where("b is not null"), texts), "links"))
             roots = components(links)
         most *= 16
 
