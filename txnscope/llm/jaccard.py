@@ -321,7 +321,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         if not pairs.where("b is not null").isEmpty():
             links = links.union(_stored(_verified(pairs.where("b is not null"), texts), "links"))
             roots = components(links)
-        most *= 16
+        most *= 256
 
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
