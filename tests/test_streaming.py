@@ -201,3 +201,19 @@ def test_dedup_keeps_the_least_offset_across_files_and_restarts(spark, scratch):
     _wait(jobs.start_dedup(spark, landing, f"{scratch}/d", f"{scratch}/ck"))
     kept = sorted((r["transaction_id"], r["log_offset"]) for r in spark.read.parquet(f"{scratch}/d").collect())
     assert kept == [("a", 0), ("b", 2), ("c", 4), ("d", 6)]
+
+
+def test_risk_scores_use_stored_profiles_also_after_a_restart(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    txns = spark.createDataFrame([(1, 5, 4.0, 0), (1, 5, 6.0, 1), (2, 5, 9.0, 0)], "user_id long, merchant_id long, amount double, is_fraud long")
+    jobs.write_risk_profiles(txns, f"{scratch}/profiles")
+
+    def event(at, user, merchant):
+        return (payload(at, "grocery", 10.0, user_id=user, merchant_id=merchant, hour_of_day=12, day_of_week=2), at + 1)
+
+    nxt = land(landing, [[event(1, 1, 5), event(2, 3, 5)]])
+    _wait(jobs.start_risk_scoring(spark, landing, f"{scratch}/profiles", f"{scratch}/r", f"{scratch}/ck"))
+    land(landing, [[event(3, 2, 6)]], first_index=1, offset_start=nxt)
+    _wait(jobs.start_risk_scoring(spark, landing, f"{scratch}/profiles", f"{scratch}/r", f"{scratch}/ck"))
+    got = {r["log_offset"]: (r["spend_vs_avg"], r["merchant_rate"]) for r in spark.read.parquet(f"{scratch}/r").collect()}
+    assert got == {0: (10 / 5.001, pytest.approx(1 / 3)), 1: (None, pytest.approx(1 / 3)), 2: (10 / 9.001, None)}

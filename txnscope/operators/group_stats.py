@@ -7,9 +7,9 @@ null-safe equality, so rows with a null key form one group of their own.
 
 How the join runs depends on the size of the statistics:
 
-- merchant statistics are bounded by the merchant directory; their row count
-  is checked on the materialised aggregate and they are broadcast only when
-  below ``broadcast_limit_rows``, so the big side is never shuffled for them;
+- merchant statistics are bounded by the merchant directory; their size in
+  bytes is checked on the materialised aggregate and they are broadcast only
+  when below a limit, so the big side is never shuffled for them;
 - card holder statistics grow with the data, so they are joined with a
   shuffle on ``user_id``. Hot card holders (shared corporate cards that may
   own a third of all rows) are salted: :func:`attach_splitting_hot_keys`
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.money import exact_sum, mean_of, to_double
 
-DEFAULT_BROADCAST_LIMIT_ROWS = 2_000_000
+DEFAULT_BROADCAST_LIMIT_BYTES = 64 << 20
 ROWS_COL = "_key_rows"
 
 
@@ -72,16 +72,17 @@ def attach(rows: DataFrame, stats: DataFrame, key: str, broadcast: bool = False)
     return joined.drop("_stats_key")
 
 
-def bounded_for_broadcast(stats: DataFrame, limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS) -> tuple[DataFrame, bool]:
+def bounded_for_broadcast(stats: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
     """Materialise a small aggregate and report whether it may be broadcast.
 
-    The aggregate is cached and counted (one column-pruned pass over the
-    source); it is broadcast only when the count is at most ``limit_rows``.
+    The aggregate is cached (one column-pruned pass over the source); it may
+    be broadcast only when the cached data take at most ``limit_bytes``.
     Beyond that the caller joins it with a shuffle instead.
     """
     cached = stats.persist()
-    rows = cached.count()
-    return cached, rows <= limit_rows
+    cached.count()
+    size = cached.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return cached, size <= limit_bytes
 
 
 def attach_splitting_hot_keys(

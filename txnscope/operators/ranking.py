@@ -92,6 +92,31 @@ def index_at(n: Column, percent: int) -> Column:
     return F.floor(n * F.lit(percent) / F.lit(100)).cast("bigint")
 
 
+def _with_row_ranges(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
+    """Each group's distinct values with the positions ``_from`` to ``_to`` (exclusive) that their rows take in order."""
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value_col).asc()]
+    # The range split reads its input twice, to sample and to shuffle it, and everything below needs one fixed split.
+    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
+    ranged = counts.repartitionByRange(n_parts, *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+
+    parts = ranged.groupBy(_PID, *group_cols).agg(F.sum("_rows").alias("_part_rows"))
+    by_group = Window.partitionBy(*group_cols)
+    before = F.sum("_part_rows").over(by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(
+        *[F.col(c).alias(f"_o_{c}") for c in [_PID, *group_cols]],
+        F.coalesce(before, F.lit(0)).alias("_before"),
+        F.sum("_part_rows").over(by_group).alias("group_size"),
+    )
+    cond = ranged[_PID] == offsets[f"_o_{_PID}"]
+    for g in group_cols:
+        cond = cond & ranged[g].eqNullSafe(offsets[f"_o_{g}"])
+    within = F.sum("_rows").over(Window.partitionBy(_PID, *group_cols).orderBy(value_col))
+    placed = ranged.withColumn("_within", within).join(offsets, cond)
+    to = F.col("_before") + F.col("_within")
+    return placed.select(*group_cols, value_col, "group_size", (to - F.col("_rows")).alias("_from"), to.alias("_to"))
+
+
 def exact_percentiles(
     df: DataFrame,
     value_col: str,
@@ -103,18 +128,21 @@ def exact_percentiles(
     """Values at sorted 0-based index floor(n * p / 100) for each named percent, per group.
 
     Without groups the result is always one row; an empty input gives zeros.
-    With groups there is one row per group present.
+    With groups there is one row per group present. Rows are counted per
+    distinct value before anything is sorted, so only those counts are shuffled
+    by range and checkpointed.
     """
     group_cols = list(group_cols or [])
-    ranked = with_positions(df.select(*group_cols, value_col), [F.col(value_col).asc()], group_cols)
-    picks = [
-        F.max(F.when(F.col("position") == index_at(F.col("group_size"), pct), F.col(value_col))).alias(name)
-        for name, pct in percents.items()
-    ]
+    ranked = _with_row_ranges(df, value_col, group_cols)
+
+    def holds(pct: int) -> Column:
+        index = index_at(F.col("group_size"), pct)
+        return (index >= F.col("_from")) & (index < F.col("_to"))
+
+    picks = [F.max(F.when(holds(pct), F.col(value_col))).alias(name) for name, pct in percents.items()]
     wanted = None
     for pct in percents.values():
-        term = F.col("position") == index_at(F.col("group_size"), pct)
-        wanted = term if wanted is None else wanted | term
+        wanted = holds(pct) if wanted is None else wanted | holds(pct)
     chosen = ranked.filter(wanted)
     if group_cols:
         result = chosen.groupBy(*group_cols).agg(*picks, F.max("group_size").alias(count_col))

@@ -59,8 +59,18 @@ def write_validated(classified: DataFrame, valid_dir: str, quarantine_dir: str)
 def recent_sample(valid: DataFrame, n_max: int = RECENT_SAMPLE) -> DataFrame:
     """The ``n_max`` valid events with the greatest (arrival_time, log_offset).
 
-    Planned as a distributed top-k: each task keeps its own best ``n_max``.
+    Events are first counted per second of arrival. The latest ``n_max`` such
+    seconds tell from when on events can belong to the sample, so older rows are
+    never sorted or merged, and the scan may skip them.
     """
+    second = F.unix_seconds("arrival_time").alias("second")
+    latest = valid.groupBy(second).agg(F.count(F.lit(1)).alias("events")).orderBy(F.desc("second")).limit(n_max)
+    found = 0
+    for row in latest.collect():
+        found += row["events"]
+        if found >= n_max:
+            valid = valid.filter(F.col("arrival_time") >= F.timestamp_seconds(F.lit(row["second"])))
+            break
     return valid.orderBy(F.col("arrival_time").desc(), F.col("log_offset").desc()).limit(n_max)
 
 

@@ -2,9 +2,9 @@
 
 Rows before the cut (by default the 80th percentile of event time, found
 with a distributed quantile sketch) train the model; later rows test it, so
-the model never sees the future it is scored on. Label-derived features are
-rebuilt from the training rows only: the merchant fraud rate in the feature
-table includes each row's own label, which would leak it.
+the model never sees the future it is scored on. Statistics of card holders
+and merchants come from the training rows only, and a training row's own
+label does not count towards its merchant's fraud rate.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.operators.group_stats import attach, bounded_for_broadcast
-from txnscope.plans.features import add_fraud_features
+from txnscope.functions import features as ff
+from txnscope.operators.group_stats import attach, attach_splitting_hot_keys, bounded_for_broadcast, user_stats
 from txnscope.sources.tables import read_conformed_txns, table_path
 
 FEATURES = [
@@ -32,34 +32,47 @@ FEATURES = [
 ]
 
 
-def time_split(features: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame, object]:
-    """Rows before the ``train_share`` quantile of event time, and the rest."""
-    cut = features.agg(F.percentile_approx(F.unix_micros("timestamp"), train_share, 10_000).alias("c")).first()["c"]
-    train = features.filter(F.unix_micros("timestamp") < F.lit(cut))
-    test = features.filter(F.unix_micros("timestamp") >= F.lit(cut))
-    return train, test, cut
+def with_split(txns: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """Mark rows before the ``train_share`` quantile of event time as ``train`` and the rest as ``test``."""
+    cut = txns.agg(F.percentile_approx(F.unix_micros("timestamp"), train_share, 10_000).alias("c")).first()["c"]
+    return txns.withColumn("split", F.when(F.unix_micros("timestamp") < F.lit(cut), "train").otherwise("test"))
 
 
-def _with_train_merchant_rate(rows: DataFrame, train: DataFrame) -> DataFrame:
-    rates, small = bounded_for_broadcast(
-        train.groupBy("merchant_id").agg(F.avg(F.col("is_fraud").cast("double")).alias("merchant_train_fraud_rate"))
+def training_features(rows: DataFrame) -> DataFrame:
+    """Features of conformed transactions with a ``split``, from the row itself and from training rows.
+
+    The fraud rate of a merchant leaves out the row's own label; it is null
+    where no other training row of the merchant exists.
+    """
+    train = rows.filter(F.col("split") == "train")
+    merchants, small = bounded_for_broadcast(
+        train.groupBy("merchant_id").agg(F.sum("is_fraud").alias("_frauds"), F.count("is_fraud").alias("_labels"))
+    )
+    rows = attach_splitting_hot_keys(rows, user_stats(train), "user_id")
+    rows = attach(rows, merchants, "merchant_id", broadcast=small)
+    counted = (F.col("split") == "train") & F.col("is_fraud").isNotNull()
+    others = F.col("_labels") - F.when(counted, 1).otherwise(0)
+    frauds = F.col("_frauds") - F.when(counted, F.col("is_fraud")).otherwise(0)
+    rows = rows.withColumns(
+        {
+            "amount_log": ff.amount_log("amount"),
+            "spend_vs_avg": ff.spend_vs_avg("amount", "user_avg_spend"),
+            "merchant_train_fraud_rate": F.when(others > 0, frauds / others),
+            "is_night": ff.is_night("hour_of_day"),
+            "is_weekend": ff.is_weekend("day_of_week"),
+        }
     )
-    return attach(rows, rates, "merchant_id", broadcast=small)
+    rows = rows.withColumn("time_risk_score", ff.time_risk_score("is_night", "is_weekend"))
+    return rows.select("transaction_id", "user_id", "merchant_id", "timestamp", "split", "is_fraud", *FEATURES)
 
 
 def fraud_classifier(txns: DataFrame, train_share: float = 0.8, max_iter: int = 50) -> DataFrame:
     """Per-row fraud probabilities with the split each row belongs to and the held-out AUC."""
-    needed = ["transaction_id", "user_id", "merchant_id", "timestamp", "is_fraud"] + [
-        c for c in FEATURES if c != "merchant_train_fraud_rate"
-    ]
     # training passes over the data many times: pin the features once in the shared checkpoint folder
-    features = add_fraud_features(txns).filter(F.col("timestamp").isNotNull()).select(*needed).checkpoint(eager=True)
-    train, test, _ = time_split(features, train_share)
-    train = _with_train_merchant_rate(train, train)
-    test = _with_train_merchant_rate(test, train.select("merchant_id", "is_fraud"))
-    filled = {name: 0.0 for name in FEATURES}
-    train = train.fillna(filled).withColumn("label", F.col("is_fraud").cast("double"))
-    test = test.fillna(filled).withColumn("label", F.col("is_fraud").cast("double"))
+    split = with_split(txns.filter(F.col("timestamp").isNotNull()), train_share)
+    features = training_features(split).fillna({name: 0.0 for name in FEATURES}).checkpoint(eager=True)
+    features = features.withColumn("label", F.col("is_fraud").cast("double"))
+    train, test = (features.filter(F.col("split") == name) for name in ("train", "test"))
 
     counts = train.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
     positives, total = float(counts["pos"] or 0.0), float(counts["n"] or 0)
@@ -77,10 +90,7 @@ def fraud_classifier(txns: DataFrame, train_share: float = 0.8, max_iter: int =
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
     scored_test = model.transform(test)
     heldout_auc = float(evaluator.evaluate(scored_test)) if test.filter("label = 1").limit(1).count() else None
-    scored = model.transform(train.drop("weight")).withColumn("split", F.lit("train")).unionByName(
-        scored_test.withColumn("split", F.lit("test"))
-    )
-    return scored.select(
+    return model.transform(features).select(
         "transaction_id",
         "user_id",
         "merchant_id",

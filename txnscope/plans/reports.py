@@ -155,8 +155,13 @@ def category_daily_spend(conformed: DataFrame) -> DataFrame:
 
 
 def duplicate_transaction_ids(txns: DataFrame) -> DataFrame:
-    """Ids in two or more rows; versions are distinct whole rows (nulls equal, text exact)."""
-    versions = txns.filter(F.col("transaction_id").isNotNull()).groupBy(*CARD_TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Ids in two or more rows; versions are distinct whole rows (nulls equal, text exact).
+
+    Ids are counted first, so whole rows are compared only where an id repeats.
+    """
+    counted = txns.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = txns.join(counted.filter(F.col("_rows") >= 2), "transaction_id", "left_semi")
+    versions = repeated.groupBy(*CARD_TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("_copies").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_versions")
     )

@@ -267,27 +267,40 @@ def write_risk_profiles(txns: DataFrame, profiles_dir: str) -> None:
 def start_risk_scoring(
     spark, landing_dir, profiles_dir, output_dir, checkpoint_dir, files_per_trigger=1, trigger=None
 ) -> StreamingQuery:
-    """Score each valid event against batch profiles (stream-static joins); late events are scored too."""
+    """Score each valid event against the profiles of :func:`write_risk_profiles`; late events are scored too.
+
+    Each trigger first picks the profiles of the card holders it has seen, so
+    the events themselves are shuffled only if even those are too many to
+    broadcast. Results are written per batch id.
+    """
     valid = valid_events(classified_event_stream(spark, landing_dir, files_per_trigger))
     users = spark.read.parquet(f"{profiles_dir}/users")
     merchants, small = bounded_for_broadcast(spark.read.parquet(f"{profiles_dir}/merchants"))
     if small:
         merchants = F.broadcast(merchants)
-    joined = valid.join(users, valid["user_id"] == users["profile_user_id"], "left")
-    joined = joined.join(merchants, joined["merchant_id"].eqNullSafe(merchants["profile_merchant_id"]), "left")
-    scored = joined.select(
-        "log_offset",
-        "user_id",
-        "merchant_id",
-        "amount",
-        ff.spend_vs_avg("amount", "user_avg").alias("spend_vs_avg"),
-        "merchant_rate",
-        ff.time_risk_score(ff.is_night("hour_of_day"), ff.is_weekend("day_of_week")).alias("time_risk_score"),
-    )
-    scored = scored.withColumn(
-        "risk_score", ff.fraud_risk_score("spend_vs_avg", "merchant_rate", "time_risk_score")
-    )
-    return _to_parquet(scored, output_dir, checkpoint_dir, trigger, "risk_scoring")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        seen, few = bounded_for_broadcast(rows.select(F.col("user_id").alias("profile_user_id")).distinct())
+        known, fit = bounded_for_broadcast(users.join(F.broadcast(seen) if few else seen, "profile_user_id", "left_semi"))
+        own = F.broadcast(known) if fit else known
+        joined = rows.join(own, rows["user_id"] == own["profile_user_id"], "left")
+        joined = joined.join(merchants, joined["merchant_id"].eqNullSafe(merchants["profile_merchant_id"]), "left")
+        scored = joined.select(
+            "log_offset",
+            "user_id",
+            "merchant_id",
+            "amount",
+            ff.spend_vs_avg("amount", "user_avg").alias("spend_vs_avg"),
+            "merchant_rate",
+            ff.time_risk_score(ff.is_night("hour_of_day"), ff.is_weekend("day_of_week")).alias("time_risk_score"),
+        )
+        scored = scored.withColumn("risk_score", ff.fraud_risk_score("spend_vs_avg", "merchant_rate", "time_risk_score"))
+        scored.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        for table in (known, seen, rows):
+            table.unpersist()
+
+    return _per_batch(valid, write, checkpoint_dir, trigger, "risk_scoring")
 
 
 # ---------------------------------------------------------------------------
