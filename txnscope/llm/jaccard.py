@@ -6,8 +6,9 @@ their points' coordinate-wise minima, so an R-tree over points finds all pairs
 that may be similar, and comparing the sets settles those.
 
 Points of all documents would be too many for one tree. A set therefore also
-has keys: its tokens with the lowest hashes. Similar sets share keys, so each
-set of documents with a common key gets a tree of its own. Large such groups
+has keys: every two neighbours among its lowest hashes make one. Similar sets
+share keys, while sets that only have a passage in common mostly don't, so each
+group of documents with a common key gets a tree of its own. Large such groups
 first link every member to one of them. After that only members that are still
 apart are searched for links, most promising pairs first, in rounds that go on
 until every pair that may be similar is compared or connected.
@@ -34,8 +35,9 @@ WORDS = 5
 #: Sets are similar if PERCENT * union <= 100 * intersection.
 PERCENT = 80
 
-#: Keys of a set. A link is lost only if none of this many random members of the union is shared: 0.2 ** 40.
-KEYS = 40
+#: Lowest hashes of a set that make its keys. A link is lost only if, of as many random members of the union,
+#: no two neighbours are in both sets, which has a chance of about 2e-12. Sets no larger than this lose none.
+LOWEST = 40
 
 #: Coordinates of a point.
 GROUPS = 64
@@ -46,11 +48,9 @@ SMALL_GROUP, LEADERS = 8, 2
 #: Sets in one search of a large group; several searches together compare all of them.
 SEARCHED = 2000
 
-#: Bits of the sketch of a set, in which each of its ``KEYS`` lowest hashes sets one.
+#: Bits of the sketch of a set, in which each of its ``LOWEST`` lowest hashes sets one.
 SKETCH = 512
 
-_BUCKETS, _FREQUENT = 1 << 20, 1 << 16
-
 #: Bits of the filter that keeps most texts without candidates out of a shuffle. It has this size for any corpus.
 _FILTER = 1 << 24
 _WEIGHTS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -80,44 +80,26 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets of tokens that stand out in this task's documents."""
-    counts = np.zeros(_BUCKETS, np.int64)
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, name, point, sketch and keys of each text's set; of equal sets in a task only the first has the last three."""
+    seen: set[int] = set()
     for batch in batches:
         for start, end in groups(batch["text"]):
-            sets = shingle_sets(batch["text"].slice(start, end - start))
-            counts += np.bincount((np.concatenate(sets) % np.uint64(_BUCKETS)).astype(np.int64), minlength=_BUCKETS)
-    expected = counts.mean()
-    high = np.flatnonzero(counts > 16 + expected + 6 * np.sqrt(expected))
-    yield pa.record_batch({"bucket": pa.array(high), "n": pa.array(counts[high])})
-
-
-def _signatures(shared):
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, seen = shared.value, set()
-        for batch in batches:
-            for start, end in groups(batch["text"]):
-                rows = []
-                for shingles in shingle_sets(batch["text"].slice(start, end - start)):
-                    if not len(shingles):
-                        rows.append((0, None, None, None, None))
-                        continue
-                    node = set_hash(shingles)
-                    if node in seen:
-                        rows.append((len(shingles), node, None, None, None))
-                        continue
-                    seen.add(node)
-                    keys = shingles[:KEYS]
-                    sketch = np.bincount((keys % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) > 0
-                    common = frequent[(keys % np.uint64(_BUCKETS)).astype(np.int64)]
-                    # Of three quarters of the keys a similar set shares some, so a few that half the corpus has can go.
-                    keys = keys[~common] if 4 * common.sum() <= len(keys) else keys
-                    point = np.bincount((mix(shingles) >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                    rows.append((len(shingles), node, point.astype("<u4").tobytes(), np.packbits(sketch).tobytes(), keys.astype(np.int64)))
-                columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
-                yield pa.record_batch([batch["doc_id"].slice(start, end - start), *columns], ["doc_id", "n_shingles", "node", "point", "sketch", "keys"])
-
-    return signatures
+            rows = []
+            for shingles in shingle_sets(batch["text"].slice(start, end - start)):
+                node = set_hash(shingles) if len(shingles) else None
+                if node is None or node in seen:
+                    rows.append((len(shingles), node, None, None, None))
+                    continue
+                seen.add(node)
+                lowest = shingles[:LOWEST]
+                keys = mix(lowest[:-1] + mix(lowest[1:]))
+                sketch = np.bincount((lowest % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) > 0
+                point = np.bincount((mix(shingles) >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+                rows.append((len(shingles), node, point.astype("<u4").tobytes(), np.packbits(sketch).tobytes(), keys.view(np.int64)))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
+            given = batch.select(["doc_id", "text_hash"]).slice(start, end - start).columns
+            yield pa.record_batch([*given, *columns], ["doc_id", "text_hash", "n_shingles", "node", "point", "sketch", "keys"])
 
 
 def _may_match(a: np.ndarray, b: np.ndarray, size_a, size_b) -> np.ndarray:
@@ -133,11 +115,11 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of common bits in two sketches, or -1 if the sets can't be similar.
 
     Of the 40 lowest hashes of the union of similar sets, 32 are expected in
-    both; fewer than 9 are so with a chance of about 1e-14. Small sets have some slack.
+    both; fewer than a third of 40 are so with a chance of about 1e-10. Small sets have some slack.
     """
     both = np.bitwise_count(a & b).sum(-1, dtype=np.int64)
     least = np.minimum(np.bitwise_count(a).sum(-1, dtype=np.int64), np.bitwise_count(b).sum(-1, dtype=np.int64))
-    return np.where(4 * both >= least - 4, both / np.maximum(least, 1), -1.0)
+    return np.where(3 * both >= least - 4, both / np.maximum(least, 1), -1.0)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,28 +198,26 @@ def _candidates(members: DataFrame, most: int) -> DataFrame:
 
 
 def _texts(shared):
-    """The text of each set that passes the filter, once per task."""
+    """The texts whose hash passes the filter, once per task."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for start, end in groups(batch["text"]):
-                part = batch["text"].slice(start, end - start)
-                nodes = [set_hash(s) if len(s) else None for s in shingle_sets(part)]
-                new = []
-                for i, node in enumerate(nodes):
-                    if node is not None and shared.value[node % _FILTER] and node not in seen:
-                        seen.add(node)
-                        new.append(i)
-                yield pa.record_batch({"node": pa.array([nodes[i] for i in new], pa.int64()), "text": part.take(pa.array(new, pa.int64()))})
+            hashes = batch["text_hash"].to_numpy()
+            new = []
+            for i in np.flatnonzero(shared.value[hashes % _FILTER]).tolist():
+                if hashes[i] not in seen:
+                    seen.add(hashes[i])
+                    new.append(i)
+            yield batch.take(pa.array(new, pa.int64()))
 
     return texts
 
 
-def _filter(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bits of all given nodes are set."""
-    bit = F.pmod("node", F.lit(_FILTER))
-    placed = nodes.select((bit / 32).cast("int").alias("word"), (bit % 32).cast("int").alias("place"))
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of all given text hashes are set."""
+    bit = F.pmod("text_hash", F.lit(_FILTER))
+    placed = hashes.select((bit / 32).cast("int").alias("word"), (bit % 32).cast("int").alias("place"))
     words = placed.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, place))").alias("bits"))
     packed = np.zeros(_FILTER // 32, "<u4")
     for r in words.collect():
@@ -259,12 +239,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of sets (a, b) that are similar, by comparing all of both; only their texts are fetched from ``docs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of sets (a, b) that are similar, by comparing all of both; only one text of each set is fetched from ``docs``."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = _stored(signed.select("node", "text_hash").join(nodes, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "wanted")
     shared = docs.sparkSession.sparkContext.broadcast(_filter(wanted))
-    found = docs.select("text").mapInArrow(_texts(shared), "node long, text string").join(wanted, "node", "left_semi")
-    texts = _stored(found.dropDuplicates(["node"]), "texts")
+    found = docs.select("text_hash", "text").mapInArrow(_texts(shared), "text_hash long, text string").join(wanted, "text_hash")
+    texts = _stored(found.dropDuplicates(["node"]).select("node", "text"), "texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
@@ -289,15 +270,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Intermediate tables are written to the shared checkpoint folder.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    counted = texts.select("text").mapInArrow(_frequent, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    frequent = np.zeros(_BUCKETS, bool)
-    frequent[[r.bucket for r in counted.orderBy(F.desc("n"), "bucket").limit(_FREQUENT).collect()]] = True
-    schema = f"doc_id {id_type}, n_shingles long, node long, point binary, sketch binary, keys array<long>"
-    signed = _stored(texts.mapInArrow(_signatures(spark.sparkContext.broadcast(frequent)), schema), "signatures")
+    schema = f"doc_id {id_type}, text_hash long, n_shingles long, node long, point binary, sketch binary, keys array<long>"
+    signed = _stored(texts.mapInArrow(_signatures, schema), "signatures")
 
-    keyed = signed.where("keys is not null").select("node", F.explode("keys").alias("key"))
+    keyed = signed.select("node", F.explode("keys").alias("key"))
     # Many keys of near copies have the same members. The members' sum names such a group, so that it is searched once.
     by_key = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last"), F.sum(F.shiftrightunsigned("node", 20)).alias("sum"))
     shared = by_key.where("first != last").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
@@ -306,22 +284,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     points = signed.where("point is not null").select("node", "n_shingles", "point", "sketch").dropDuplicates(["node"])
     small = members.where(F.col("size") <= SMALL_GROUP).withColumn("root", F.col("node"))
     leaders = members.where(F.col("size") > SMALL_GROUP).where("node != first").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("size", "first")), False).alias("first"))
-    stars = leaders.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.slice("first.first", 1, LEADERS))).alias("b"))
+    stars = leaders.select(F.explode(F.array_distinct(F.slice("first.first", 1, LEADERS))).alias("a"), F.col("node").alias("b"))
     sketches = points.select("node", "sketch")
     stars = stars.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").mapInArrow(_alike, "a long, b long")
     first = _stored(_candidates(small.drop("first").join(points, "node"), SMALL_GROUP).union(stars).distinct(), "pairs")
-    links = _stored(_verified(first, texts), "links")
+    links = _stored(_verified(first, signed, texts), "links")
 
-    roots, most, more = components(links), 1, True
+    roots, tested, most, more = components(links), first, 64, True
     while more:
         large = members.where(F.col("size") > SMALL_GROUP).join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = large.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
         pairs = _stored(_candidates(large.join(apart, "group").drop("first").join(points, "node"), most), "pairs")
         more = not pairs.where("b is null").isEmpty()
-        if not pairs.where("b is not null").isEmpty():
-            links = links.union(_stored(_verified(pairs.where("b is not null"), texts), "links"))
+        new = _stored(pairs.where("b is not null").join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = _stored(_verified(new, signed, texts), "links")
+        if not found.isEmpty():
+            links = links.union(found)
             roots = components(links)
-        most *= 256
+        tested = tested.union(new)
+        most *= 64
 
     grouped = signed.select("doc_id", "n_shingles", "node").join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
