@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -177,6 +178,21 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in scored)
 
 
+def test_long_documents_are_scored_in_passages_of_one_length():
+    text = " ".join(f"w{i % 500:03}" for i in range(64 * 300))
+    features, number = quality.passages(pa.array([text, " ".join(text.split()[:64])]))
+    assert number.tolist() == [300, 1]
+    assert (features[:, -3:].std(0) < 0.01).all()
+
+
+def test_training_is_bounded_by_passages(spark):
+    rows = [(i, " ".join(WORDS) * (1 + i % 5) * (1 if i % 7 else 60)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    whole, part, none = (quality.train(docs, labels, most_passages=n).mean for n in (10_000, 20, 0))
+    assert part.any() and not np.allclose(whole, part) and not none.any()
+
+
 def test_visible_text():
     page = (
         "<title>no</title><script>x</script><p>One<p>Two <b>bold</b>  x<br>line<div style='display:none'>no</div>"

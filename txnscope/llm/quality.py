@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from txnscope.llm.encoding import spread
 from txnscope.llm.text import NOT_SPACE, byte_view, groups, split_words
+from txnscope.session import fresh_dir
 
-#: Words in a passage, and passages in a document at most: passages of a longer document are longer.
-PASSAGE_WORDS, MOST_PASSAGES = 64, 256
+#: Words in a passage; only the last one of a document may have fewer.
+PASSAGE_WORDS = 64
 
-#: The model is fitted on this many labelled documents at most, chosen by a hash of their ids.
-SAMPLED_DOCUMENTS = 12_000
+#: The model is fitted on this many labelled documents, and on this many passages of them, at most. A hash of their ids chooses them.
+SAMPLED_DOCUMENTS, SAMPLED_PASSAGES = 12_000, 200_000
 
 _CLASSES = [
     range(97, 123), range(65, 91), range(48, 58), range(128, 256), [10], [9, 32], [44, 46], [33, 63], [39, 45, 58, 59],
@@ -38,11 +39,10 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = byte_view(column)
     words = split_words(column, NOT_SPACE)
     counts = np.diff(words.bounds)
-    size = np.maximum(PASSAGE_WORDS, -(-counts // MOST_PASSAGES))
-    number = np.maximum(1, -(-counts // size))
+    number = np.maximum(1, -(-counts // PASSAGE_WORDS))
     row = np.repeat(np.arange(len(counts)), number)
-    first = words.bounds[:-1][row] + spread(np.zeros(len(number), np.int64), number) * size[row]
-    last = np.minimum(first + size[row], words.bounds[1:][row])
+    first = words.bounds[:-1][row] + spread(np.zeros(len(number), np.int64), number) * PASSAGE_WORDS
+    last = np.minimum(first + PASSAGE_WORDS, words.bounds[1:][row])
     features = np.zeros((len(row), FEATURES), np.float32)
     full = np.flatnonzero(last > first)
     if not len(full):
@@ -135,20 +135,29 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, number = passages(batch["text"].slice(start, end - start))
             ends = np.cumsum(number)
             rows = [features[a:z].tobytes() for a, z in zip(ends - number, ends)]
-            yield pa.record_batch({"quality": batch["quality"].slice(start, end - start), "features": pa.array(rows, pa.binary())})
+            given = batch.select(["place", "quality"]).slice(start, end - start).columns
+            yield pa.record_batch([*given, pa.array(number, pa.int64()), pa.array(rows, pa.binary())], ["place", "quality", "passages", "features"])
 
 
-def train(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED_DOCUMENTS, most_passages: int = SAMPLED_PASSAGES) -> Model:
     """Fit the model on labelled documents outside the held-out third.
 
     ``labels`` has doc_id and quality; rows without either are ignored, and of
-    several labels of a document the lowest counts. Without labels the model
-    keeps its first random weights.
+    several labels of a document the lowest counts. Documents are learned whole:
+    those that would exceed ``most_passages`` are left out. Without labels the
+    model keeps its first random weights.
     """
+    spark = docs.sparkSession
     known = labels.where("quality is not null and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
-    bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), F.col("text").cast("string"))
-    rows = bags.mapInArrow(_encode, "quality int, features binary").collect()
+    chosen = known.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(sampled)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", F.col("quality").cast("int"), F.col("text").cast("string"))
+    path = f"{fresh_dir(spark, 'passages')}/table"
+    texts.mapInArrow(_encode, "place long, quality int, passages long, features binary").write.parquet(path)
+    bags = spark.read.parquet(path)
+    sizes = bags.groupBy("place").agg(F.sum("passages").alias("passages")).where(F.col("passages") <= most_passages).orderBy("place").collect()
+    fitting = int(np.searchsorted(np.cumsum([r.passages for r in sizes]), most_passages, side="right"))
+    places = spark.createDataFrame(pa.table({"place": pa.array([r.place for r in sizes[:fitting]], pa.int64())}))
+    rows = bags.join(F.broadcast(places), "place").orderBy("place").select("quality", "features").collect()
     if not rows:
         return Model()
     features = [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in rows]
