@@ -100,6 +100,14 @@ def test_similar_groups_equal_brute_force(docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_key_of_very_many_sets(spark):
+    nodes = spark.range(1_200_000).select((-F.col("id") - 1).alias("node"))
+    keyed = nodes.select("node", F.explode(F.array(F.lit(1), F.lit(2))).alias("key")).union(spark.createDataFrame([(5, 3), (6, 3), (7, 4)], "node long, key int"))
+    found = {r.key: r for r in jaccard._shared_keys(keyed).collect()}
+    assert {k: (r.size, r.first) for k, r in found.items()} == {1: (1_200_000, -1_200_000), 2: (1_200_000, -1_200_000), 3: (2, 5)}
+    assert found[1].group == found[2].group != found[3].group
+
+
 def test_tree_finds_all_pairs_within_the_bound():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 9, (6, jaccard.GROUPS))

@@ -251,6 +251,18 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
 
 
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    """The keys that several sets have, of rows (node, key): key, size, first (the least node) and group.
+
+    Many keys of near copies have the same members. The members' sum names such
+    a group, so that it is searched once. It is a decimal, as the sum of a
+    few 64-bit hashes can already exceed a long.
+    """
+    total = F.sum(F.col("node").cast("decimal(38,0)"))
+    by_key = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last"), total.alias("sum"))
+    return by_key.where("first != last").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
+
+
 def _stored(table: DataFrame, name: str) -> DataFrame:
     path = f"{fresh_dir(table.sparkSession, name)}/table"
     table.write.option("compression", "zstd").parquet(path)
@@ -276,10 +288,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     signed = _stored(texts.mapInArrow(_signatures, schema), "signatures")
 
     keyed = signed.select("node", F.explode("keys").alias("key"))
-    # Many keys of near copies have the same members. The members' sum names such a group, so that it is searched once.
-    by_key = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last"), F.sum(F.shiftrightunsigned("node", 20)).alias("sum"))
-    shared = by_key.where("first != last").select("key", "size", "first", F.xxhash64("size", "first", "sum").alias("group"))
-    members = _stored(keyed.join(shared, "key").select("group", "size", "first", "node").distinct(), "members")
+    members = _stored(keyed.join(_shared_keys(keyed), "key").select("group", "size", "first", "node").distinct(), "members")
 
     points = signed.where("point is not null").select("node", "n_shingles", "point", "sketch").dropDuplicates(["node"])
     small = members.where(F.col("size") <= SMALL_GROUP).withColumn("root", F.col("node"))
