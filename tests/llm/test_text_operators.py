@@ -211,6 +211,13 @@ def test_visible_text():
     assert html_text.visible_text("a <![if x]> b") == "a b"
 
 
+def test_head_and_column_group_end_without_end_tags():
+    assert html_text.visible_text("<head> <title>T</title><meta name=a><p>Text") == "Text"
+    assert html_text.visible_text("<head><style>x</style> Text <b>more</b>") == "Text more"
+    assert html_text.visible_text("<table><colgroup><col><tbody><tr><td>Text") == "Text"
+    assert html_text.visible_text("<table><colgroup> <col> <tr><td>a<td>b</table>end") == "a  b\n\nend"
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     byte_bpe = tokenizer("byte_bpe_50k.json")

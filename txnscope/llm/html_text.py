@@ -35,6 +35,9 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+
+#: Elements that end where anything begins, text included, that can't stand in them.
+HOLDS = {"head": frozenset("base link meta noframes noscript script style template title".split()), "colgroup": frozenset({"col", "template"})}
 _IN_PARAGRAPH = BLOCKS - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
 
 #: Elements nested deeper become children of the element at this depth.
@@ -74,9 +77,15 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in inside:
                 return
 
+    def _leave(self, tag: str = "") -> None:
+        """End the current element if it can't hold such an element, or text."""
+        if tag not in HOLDS.get(self.open[-1].tag, {tag}):
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        self._leave(tag)
         if tag in _IN_PARAGRAPH:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in ENDS:
@@ -93,6 +102,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if _SPACES.sub("", data):
+            self._leave()
         self.open[-1].parts.append(data)
 
 
