@@ -218,6 +218,23 @@ def test_head_and_column_group_end_without_end_tags():
     assert html_text.visible_text("<table><colgroup> <col> <tr><td>a<td>b</table>end") == "a  b\n\nend"
 
 
+def test_all_text_of_irregular_tables_is_kept():
+    shown = html_text.visible_text
+    assert shown("<table><tbody><td>a<td>b<tr><td>c</table>end") == "a  b\nc\n\nend"
+    assert shown("<table><td>a<td>b</table>") == "a  b"
+    assert shown("<table><tbody><form><tr><td>a<td>b</form></table>end") == "a  b\n\nend"
+    assert shown("<table><tbody><div>stray<tr><td>a</table>") == "stray\na"
+    assert shown("<table><tr><td>a<table><td>b</table><td>c</table>") == "a  c\n\nb"
+
+
+def test_text_of_drawings_formulas_and_text_areas():
+    shown = html_text.visible_text
+    assert shown("a <svg><title>no</title><defs><text>no</text></defs><path/><g><text>One</text><text>Two</text></g></svg> b") == "a\nOne\nTwo\nb"
+    assert shown("a <svg><path d=x /></svg>b<svg/>c<svg><p>d") == "a bc\n\nd"
+    assert shown("<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>") == "x=1"
+    assert shown("<p>a<textarea>\n x\n  <b>y</b></textarea>b") == "a\n x\n  <b>y</b>\nb"
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     byte_bpe = tokenizer("byte_bpe_50k.json")

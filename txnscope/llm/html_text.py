@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg math audio video canvas select datalist textarea".split())
+HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas select datalist annotation annotation-xml".split())
 
 #: Blocks with an empty line around them, and blocks that only start a line of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
-BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd figcaption details summary legend center caption tr td th thead tbody tfoot".split())
+BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd figcaption details summary legend center caption tr td th thead tbody tfoot textarea".split())
 
 #: Open elements that a start tag ends, and the elements that the search for them doesn't leave.
 ENDS = {
@@ -38,7 +38,21 @@ ENDS = {
 
 #: Elements that end where anything begins, text included, that can't stand in them.
 HOLDS = {"head": frozenset("base link meta noframes noscript script style template title".split()), "colgroup": frozenset({"col", "template"})}
-_IN_PARAGRAPH = BLOCKS - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
+_IN_PARAGRAPH = BLOCKS - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot", "caption", "textarea"}
+
+#: Where parts of a table stand. A start tag ends what is open inside the nearest of these.
+ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
+_PLACES = dict.fromkeys(("td", "th"), ROW_GROUPS | {"table", "tr"}) | {"tr": ROW_GROUPS | {"table"}} | dict.fromkeys(ROW_GROUPS, frozenset({"table"}))
+
+#: Drawings and formulas, their parts that hold HTML, and the HTML elements that end them elsewhere.
+FOREIGN = frozenset({"svg", "math"})
+_HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+_ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+
+#: Parts of a drawing that are only shown where others refer to them, or never.
+_NOT_DRAWN = frozenset("defs symbol clippath mask marker pattern lineargradient radialgradient desc metadata".split())
 
 #: Elements nested deeper become children of the element at this depth.
 DEEPEST = 200
@@ -85,20 +99,49 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "textarea":
+            self.handle_data(self.get_starttag_text() or "")
+            return
         self._leave(tag)
+        if tag in _ENDS_FOREIGN:
+            self._close(FOREIGN, _HOLDS_HTML)
         if tag in _IN_PARAGRAPH:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in ENDS:
             self._close(*ENDS[tag])
+        if tag in _PLACES:
+            self._place(tag)
         element = Element(tag, dict(attrs))
+        # A form between the parts of a table holds none of them.
+        empty = tag in VOID or tag == "form" and self.open[-1].tag in _PLACES["td"]
         self.open[-1].parts.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if not empty and len(self.open) < DEEPEST:
             self.open.append(element)
 
+    def _place(self, tag: str) -> None:
+        """Go back to where this part of a table stands, and start the row if a cell has none."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in _PLACES[tag]:
+                del self.open[i + 1 :]
+                if tag in ("td", "th") and self.open[i].tag != "tr":
+                    row = Element("tr", {})
+                    self.open[i].parts.append(row)
+                    self.open.append(row)
+                return
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """A slash ends an element only in drawings and formulas."""
         self.handle_starttag(tag, attrs)
+        own = self.open[-1]
+        if own.tag == tag and not own.parts:
+            around = next((e.tag for e in reversed(self.open[:-1]) if e.tag in FOREIGN or e.tag in _HOLDS_HTML), "")
+            if tag in FOREIGN or around in FOREIGN:
+                self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open[-1].tag == "textarea" != tag:
+            self.handle_data(f"</{tag}>")
+            return
         self._close({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
@@ -145,10 +188,19 @@ def _rows(table: Element) -> Iterator[Element]:
         if isinstance(part, Element) and part.visible():
             if part.tag == "tr":
                 yield part
-            elif part.tag in ("thead", "tbody", "tfoot"):
+            elif part.tag in ROW_GROUPS:
                 yield from _rows(part)
 
 
+def _outside_rows(table: Element) -> Iterator[Element | str]:
+    """What stands in a table or its row groups but in no row."""
+    for part in table.parts:
+        if isinstance(part, str) or part.tag != "tr" and part.tag not in ROW_GROUPS:
+            yield part
+        elif part.tag in ROW_GROUPS and part.visible():
+            yield from _outside_rows(part)
+
+
 def _span(cell: Element) -> int:
     value = cell.attributes.get("colspan") or "1"
     return min(int(value), 100) if value.isascii() and value.isdigit() and int(value[:4]) else 1
@@ -157,9 +209,8 @@ def _span(cell: Element) -> int:
 def _table(table: Element) -> list[str]:
     """Rows of a table with their cells in columns; whatever else stands in it comes first, as browsers show it."""
     first = _Lines()
-    for part in table.parts:
-        if not (isinstance(part, Element) and part.tag in ("tr", "thead", "tbody", "tfoot", "colgroup")):
-            _render(part, first)
+    for part in _outside_rows(table):
+        _render(part, first)
     first.end_line()
     rows = []
     for row in _rows(table):
@@ -182,6 +233,19 @@ def _table(table: Element) -> list[str]:
     return lines
 
 
+def _drawn(part: Element, out: _Lines) -> None:
+    """The texts of a drawing, each on a line of its own."""
+    for child in part.parts:
+        if isinstance(child, str) or child.tag in _NOT_DRAWN or not child.visible():
+            continue
+        if child.tag in ("text", "foreignobject"):
+            out.end_line()
+            _render(child, out)
+            out.end_line()
+        else:
+            _drawn(child, out)
+
+
 def _render(part: Element | str, out: _Lines) -> None:
     if isinstance(part, str):
         out.text(part)
@@ -195,6 +259,9 @@ def _render(part: Element | str, out: _Lines) -> None:
         if not line and out.done and out.done[-1]:
             out.done.append("")
         return
+    if tag == "svg":
+        _drawn(part, out)
+        return
     if tag not in BLOCKS:
         for child in part.parts:
             _render(child, out)
@@ -203,7 +270,7 @@ def _render(part: Element | str, out: _Lines) -> None:
     out.end_line(spaced)
     if tag == "table":
         out.lines(_table(part))
-    elif tag == "pre":
+    elif tag in ("pre", "textarea"):
         out.lines(_plain(part).strip("\n").split("\n"))
     elif tag in ("ul", "ol"):
         number = 0
