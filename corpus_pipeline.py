@@ -8,6 +8,8 @@ than the stage at hand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +19,37 @@ from txnscope.session import fresh_dir
 from txnscope.sources.tables import table_path
 
 
-def _keep(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``, repeated ones only once if wanted; rows without id are kept."""
-    wanted = chosen.select(F.col("doc_id").alias("_kept_id")).distinct()
-    kept = docs.where("doc_id is not null").join(wanted, F.col("doc_id") == F.col("_kept_id"), "left_semi")
-    return (kept.dropDuplicates(["doc_id", "text"]) if once else kept).union(docs.where("doc_id is null"))
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: str) -> DataFrame:
+    """The rows of ``docs`` for which the result of ``judge`` fulfils a condition.
+
+    The whole row takes the place of the id, so each row is judged by its own text, whatever its id.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return judge(rows).where(wanted).select("doc_id.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return _keep(docs, quality.score_documents(docs, model).where("predicted = 1"))
+    return _keep(docs, lambda rows: quality.score_documents(rows, model), "predicted = 1")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
-    return _keep(docs, jaccard.similar_groups(docs).where("doc_id = component_id"), once=True)
+    """The document with the smallest id of each group of similar ones; one without id only if none has any.
+
+    ``docs`` is read from files. Its rows are told apart by their file and their place in it.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    first = jaccard.similar_groups(docs.select(key.alias("doc_id"), "text")).where("doc_id = component_id")
+    chosen = first.select(F.col("doc_id.file").alias("_file"), F.col("doc_id.place").alias("_place"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(chosen, ["_file", "_place"], "left_semi").select(*docs.columns)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _keep(docs, decontaminate.contamination(docs, benchmark).where("not contaminated"))
+    return _keep(docs, lambda rows: decontaminate.contamination(rows, benchmark), "not contaminated")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
