@@ -18,6 +18,9 @@ from txnscope.llm.queries import tokenizer_file
 from txnscope.session import fresh_dir
 from txnscope.sources.tables import table_path
 
+#: A word of benchmark items, as the search for them splits texts.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: str) -> DataFrame:
     """The rows of ``docs`` for which the result of ``judge`` fulfils a condition.
@@ -47,9 +50,19 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
-    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _keep(docs, lambda rows: decontaminate.contamination(rows, benchmark), "not contaminated")
+    """Documents without passages of benchmark items.
+
+    An item too short for a full passage, such as a one-word answer, also
+    occurs in clean texts. It only counts where it is more than half of the document.
+    """
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark")).withColumn("n_words", F.regexp_count("text", F.lit(WORD)))
+    long, short = (benchmark.where(x) for x in (F.col("n_words") >= decontaminate.WINDOW, F.col("n_words").between(1, decontaminate.WINDOW - 1)))
+    kept = _keep(docs, lambda rows: decontaminate.find_passages(rows, long), "size(hits) = 0")
+    if short.isEmpty():
+        return kept
+    # Named by their lengths, the items found tell the longest one.
+    lengths = short.select(F.col("n_words").alias("item_id"), "text")
+    return _keep(kept, lambda rows: decontaminate.find_passages(rows, lengths), "not exists(items, n -> 2 * int(n) > n_words)")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,3 +21,12 @@ def test_each_stage_takes_effect(spark, scratch):
     spark.createDataFrame([(7, " ".join(texts[5].split()[20:40]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     kept = sorted((r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()), key=lambda x: (x is None, x or 0))
     assert kept == [i for i in range(60) if i % 4 and i != 5] + [None]
+
+
+def test_short_benchmark_items_leave_clean_documents(spark, scratch):
+    texts = ["he said yes and went on", "Yes!", "the red fox, he", "where the red fox lives now nobody knows", " ".join(f"w{i}" for i in range(30)), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    items = [(1, "yes"), (2, "The red fox"), (3, " ".join(f"w{i}" for i in range(5, 17))), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.keep_clean(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 5]
