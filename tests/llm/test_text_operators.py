@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnscope.llm import bpe, decontaminate, html_text, jaccard, licenses, quality, token_counts, token_store, topk, warc
+from txnscope.llm import bpe, decontaminate, html_text, jaccard, licenses, quality, queries, token_counts, token_store, topk, warc
 
 WORDS = [f"w{i}" for i in range(40)]
 LONG = " ".join(WORDS[i * 7 % 40] + str(i % 90) for i in range(3000))
@@ -86,6 +86,24 @@ def test_token_totals_follow_signed_changes_once(spark, scratch):
     assert [tuple(r) for r in token_counts.totals(spark, scratch).collect()] == [("a", "en", "v1", 2, 14)]
 
 
+def test_token_totals_of_several_batches(spark, docs, scratch, monkeypatch):
+    docs.union(docs.withColumn("doc_id", F.col("doc_id") + 100)).write.parquet(f"{scratch}/documents.parquet")
+    commit, seen = token_counts.commit_batch, []
+
+    def watched(changes, path, batch):
+        kinds = {r.change for r in changes.select("change").distinct().collect()}
+        seen.append((kinds, commit(changes, path, batch)))
+
+    monkeypatch.setattr(token_counts, "commit_batch", watched)
+    got = {(r.source, r.lang): (r.documents, r.tokens) for r in queries.token_totals_query(spark, scratch).collect()}
+    assert seen == [({"insert"}, True), ({"insert", "revise", "delete"}, True), ({"insert", "revise", "delete"}, False), ({"insert"}, True)]
+    whole, wanted = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), {}
+    for i, text in enumerate(TEXTS):
+        n, tokens = wanted.get(group := (f"s{i % 2}", None if i % 3 else "en"), (0, 0))
+        wanted[group] = (n + 2, tokens + 2 * len(whole.encode(text or "", add_special_tokens=False).ids))
+    assert got == wanted
+
+
 def test_similar_groups_equal_brute_force(docs):
     sets = []
     for text in TEXTS:

@@ -60,10 +60,20 @@ def web_captures_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals by source, language and tokenizer after all documents were inserted as one batch."""
-    counted = token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k")
-    path = fresh_dir(spark, "token-totals")
-    token_counts.commit_batch(counted.withColumns({"change": F.lit("insert"), "old_n_tokens": F.lit(None).cast("long")}), path, "documents")
+    """Token totals by source, language and tokenizer after all documents came in several batches.
+
+    A quarter of the documents first counts as drafts of half their tokens and is
+    revised, another quarter is deleted and inserted again, and one batch is sent twice.
+    """
+    path, counts = fresh_dir(spark, "token-totals"), f"{fresh_dir(spark, 'token-counts')}/table"
+    token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k").write.parquet(counts)
+    counted = spark.read.parquet(counts).withColumns({"part": F.pmod(F.xxhash64("doc_id"), F.lit(4)), "draft": F.expr("n_tokens div 2"), "old_n_tokens": F.lit(None).cast("long")})
+    draft, removed, late = (F.col("part") == i for i in (1, 2, 3))
+    first = counted.where(~late).withColumns({"change": F.lit("insert"), "n_tokens": F.when(draft, F.col("draft")).otherwise(F.col("n_tokens"))})
+    second = counted.where(draft | removed | late).withColumns({"change": F.when(draft, "revise").when(removed, "delete").otherwise("insert"), "old_n_tokens": F.when(draft, F.col("draft"))})
+    third = counted.where(removed).withColumn("change", F.lit("insert"))
+    for name, changes in (("first", first), ("second", second), ("second", second), ("third", third)):
+        token_counts.commit_batch(changes, path, name)
     return token_counts.totals(spark, path)
 
 

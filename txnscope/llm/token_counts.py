@@ -71,7 +71,7 @@ def commit_batch(changes: DataFrame, path: str, batch: str) -> bool:
     if batch in list_names(spark, f"{path}/commits"):
         return False
     attempt = f"{batch}-{uuid.uuid4().hex[:12]}"
-    signed_changes(changes).coalesce(1).write.parquet(f"{path}/deltas/{attempt}")
+    signed_changes(changes).write.parquet(f"{path}/deltas/{attempt}")
     fs, marker = hadoop_path(spark, f"{path}/commits/{batch}")
     try:
         out = fs.create(marker, False)
