@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm import bpe, decontaminate, html_text, jaccard, licenses, quality, token_counts, token_store, topk, warc
+from txnscope.llm import alignment, bpe, decontaminate, html_text, jaccard, licenses, negatives, packing, quality, token_counts, token_store, topk, warc
 from txnscope.session import fresh_dir
 from txnscope.sources.tables import table_path
 
@@ -104,3 +104,24 @@ def stored_tokens_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is text of benchmark items."""
     return decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of 2048 tokens, up to 512 pieces in each: the place of every piece."""
+    limits = packing.Limits(tokens=2048, segments=512, loss_tokens=2048)
+    return packing.pack_examples(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 1, limits)
+
+
+def hard_negatives_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100, with a seventh of all labels moved on by one.
+
+    The moved labels make rows that are alike but labelled differently.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def aligned_tokens_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of every document by two tokenizers, aligned, with how common its aligned pairs are in all documents."""
+    return alignment.align_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
