@@ -61,11 +61,16 @@ def with_merchant_stats(rows: DataFrame, txns: DataFrame) -> DataFrame:
 
 def add_fraud_features(txns: DataFrame) -> DataFrame:
     """Append the 14 features to conformed transactions; returns the 26 columns in order."""
-    rows = txns.withColumns({"amount_log": ff.amount_log("amount"), "amount_bin": ff.amount_bin("amount")})
-    rows = attach_splitting_hot_keys(rows, user_stats(txns), "user_id")
-    rows = with_merchant_stats(rows, txns)
+    rows = attach_splitting_hot_keys(txns, user_stats(txns), "user_id")
+    return with_scores(with_merchant_stats(rows, txns))
+
+
+def with_scores(rows: DataFrame) -> DataFrame:
+    """Complete rows that have their group statistics with the features of single rows; returns the 26 columns in order."""
     rows = rows.withColumns(
         {
+            "amount_log": ff.amount_log("amount"),
+            "amount_bin": ff.amount_bin("amount"),
             "spend_vs_avg": ff.spend_vs_avg("amount", "user_avg_spend"),
             "is_weekend": ff.is_weekend("day_of_week"),
             "is_night": ff.is_night("hour_of_day"),
