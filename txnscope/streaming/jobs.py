@@ -192,6 +192,33 @@ def start_window_records(
     return _per_batch(raw, write, checkpoint_dir, trigger, "window_records")
 
 
+def start_card_sessions(
+    spark, landing_dir, output_dir, checkpoint_dir, pause: str = "5 minutes", delay=DELAY, files_per_trigger=1, trigger=None
+) -> StreamingQuery:
+    """Append each card holder's sessions as they close: bursts of events no more than ``pause`` apart.
+
+    An open session is one row of state: its bounds, count, exact total and
+    maximum. An event that lies within ``pause`` of two open sessions links
+    them. A session ends ``pause`` after its last event and closes when the
+    watermark passes its end. Events whose own session would have closed by then
+    are dropped. Events without a card holder form one group.
+    """
+    valid = _valid_with_watermark(spark, landing_dir, files_per_trigger, delay)
+    # Sessions aren't merged before the shuffle: a late event would then hide in a session that is still open.
+    sessions = valid.groupBy("user_id", F.session_window("event_time", pause).alias("session")).agg(
+        F.count(F.lit(1)).alias("txn_count"), exact_sum("amount").alias("_total"), F.max("amount").alias("max_amount")
+    )
+    out = sessions.select(
+        "user_id",
+        F.col("session.start").alias("session_start"),
+        F.col("session.end").alias("session_end"),
+        "txn_count",
+        to_double("_total").alias("total_amount"),
+        "max_amount",
+    )
+    return _to_parquet(out, output_dir, checkpoint_dir, trigger, "card_sessions")
+
+
 # ---------------------------------------------------------------------------
 # Counters, quarantine, deduplication, scoring
 
