@@ -210,7 +210,7 @@ def time_column_mismatches(conformed: DataFrame) -> DataFrame:
     )
 
 
-def _domain_checks() -> dict:
+def domain_checks() -> dict:
     """Column name -> predicate that is true for a non-null value inside the documented domain."""
     c = F.col
     return {
@@ -231,7 +231,7 @@ def _domain_checks() -> dict:
 
 def transaction_quality_checks(txns: DataFrame) -> DataFrame:
     """One pass: null and out-of-domain counts for all 12 columns, then one row per column."""
-    checks = _domain_checks()
+    checks = domain_checks()
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for name in CARD_TXN_COLUMNS:
         aggs.append(F.sum(F.when(F.col(name).isNull(), 1).otherwise(0)).alias(f"null__{name}"))
@@ -531,7 +531,7 @@ SELECT CASE WHEN pos > 0 AND neg > 0 THEN CAST((rank_sum - pos * (pos + 1) / 2.0
 FROM a
 """
 
-_QUALITY_DOMAINS_SQL = {
+QUALITY_DOMAINS_SQL = {
     "transaction_id": "regexp_full_match(transaction_id, 'TXN[0-9]{10}')",
     "user_id": "user_id > 0",
     "merchant_id": "merchant_id BETWEEN 1 AND 200",
@@ -553,5 +553,5 @@ TRANSACTION_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join(
        COUNT(*) FILTER (WHERE "{name}" IS NULL) AS null_rows,
        COUNT(*) FILTER (WHERE "{name}" IS NOT NULL AND NOT COALESCE({check}, false)) AS out_of_domain
 FROM card_txns"""
-    for name, check in _QUALITY_DOMAINS_SQL.items()
+    for name, check in QUALITY_DOMAINS_SQL.items()
 )
