@@ -18,6 +18,9 @@ from txnscope.llm.encoding import spread
 from txnscope.llm.text import NOT_SPACE, byte_view, groups, split_words
 from txnscope.session import fresh_dir
 
+#: Bytes of text whose passages are in memory at once; a longer text is taken by itself.
+_GROUP_BYTES = 2 << 20
+
 #: Words in a passage; only the last one of a document may have fewer.
 PASSAGE_WORDS = 64
 
@@ -55,13 +58,13 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     start = at[first]
     stop = np.where(last < words.bounds[1:][row[full]], at[np.minimum(last, len(at) - 1)], offsets[1:][row[full]])
     length = np.maximum(1, stop - start)
-    kinds = np.zeros(256, np.intp)
+    kinds = np.zeros(256, np.uint8)
     for i, members in enumerate(_CLASSES):
         kinds[list(members)] = i + 1
-    kind = kinds[data]
+    # Each second sum is of what lies between passages; the byte added at the end makes the last bound a valid one.
+    kind, bounds = np.append(kinds[data], np.uint8(0)), np.stack([start, stop], 1).ravel()
     for i in range(len(_CLASSES)):
-        total = np.concatenate([[0], np.cumsum(kind == i + 1, dtype=np.int32)])
-        features[full, i] = (total[stop] - total[start]) / length
+        features[full, i] = np.add.reduceat(kind == i + 1, bounds, dtype=np.int64)[::2] / length
     n = last - first
     codes = words.codes
     same = np.concatenate([[0, 0], np.cumsum(codes[1:] == codes[:-1])])
@@ -131,7 +134,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in groups(batch["text"]):
+        for start, end in groups(batch["text"], _GROUP_BYTES):
             features, number = passages(batch["text"].slice(start, end - start))
             ends = np.cumsum(number)
             rows = [features[a:z].tobytes() for a, z in zip(ends - number, ends)]
@@ -164,15 +167,14 @@ def train(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED_DOCUMENTS,
     return Model().fit(np.concatenate(features).astype(np.float64), np.array([len(f) for f in features]), np.array([float(r.quality > 0) for r in rows]))
 
 
-def _score(model: Model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in groups(batch["text"]):
-                part = batch.slice(start, end - start)
-                found = model.score(*passages(part["text"]))
-                yield pa.record_batch([part[n] for n in part.schema.names if n != "text"] + [pa.array(found)], [n for n in part.schema.names if n != "text"] + ["score"])
+def scorer(model: Model):
+    """A function from a column of texts to the probability of label 1. Texts go to Python once and only scores return."""
+
+    def score(texts: pa.Array) -> pa.Array:
+        found = [model.score(*passages(texts.slice(start, end - start))) for start, end in groups(texts, _GROUP_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
-    return score
+    return F.arrow_udf(score, "double")
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -181,7 +183,5 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     The score is the probability of label 1 and rests on the whole text alone.
     Null and empty texts share one score. Other columns are not read.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    scored = texts.mapInArrow(_score(model), f"doc_id {id_type}, score double")
+    scored = docs.select("doc_id", scorer(model)(F.col("text").cast("string")).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
