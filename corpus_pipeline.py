@@ -34,7 +34,7 @@ def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: str)
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return _keep(docs, lambda rows: quality.score_documents(rows, model), "predicted = 1")
+    return docs.where(quality.scorer(model)(F.col("text").cast("string")) >= 0.5)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
