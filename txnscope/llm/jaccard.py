@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +49,15 @@ SMALL_GROUP, LEADERS = 8, 2
 #: Sets in one search of a large group; several searches together compare all of them.
 SEARCHED = 2000
 
-#: Bits of the sketch of a set, in which each of its ``LOWEST`` lowest hashes sets one.
-SKETCH = 512
+#: The sketch of a set has this many bits, and each of so many lowest hashes sets one.
+SKETCH, SKETCHED = 2048, 256
+
+#: Bytes of texts that are compared at once, and that go to a Python worker at once.
+COMPARED_BYTES = 8 << 20
 
 #: Bits of the filter that keeps most texts without candidates out of a shuffle. It has this size for any corpus.
 _FILTER = 1 << 24
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WEIGHTS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -94,7 +99,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.add(node)
                 lowest = shingles[:LOWEST]
                 keys = mix(lowest[:-1] + mix(lowest[1:]))
-                sketch = np.bincount((lowest % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) > 0
+                sketch = np.bincount((shingles[:SKETCHED] % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) > 0
                 point = np.bincount((mix(shingles) >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
                 rows.append((len(shingles), node, point.astype("<u4").tobytes(), np.packbits(sketch).tobytes(), keys.view(np.int64)))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
@@ -114,12 +119,13 @@ def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of common bits in two sketches, or -1 if the sets can't be similar.
 
-    Of the 40 lowest hashes of the union of similar sets, 32 are expected in
-    both; fewer than a third of 40 are so with a chance of about 1e-10. Small sets have some slack.
+    Of the 256 lowest hashes of the union of similar sets at least 205 are expected
+    in both, give or take 6.4. They are fewer than 160, which sets three fifths of the bits, with a
+    chance of about 1e-11. Small sets have some slack for hashes with a common bit.
     """
     both = np.bitwise_count(a & b).sum(-1, dtype=np.int64)
     least = np.minimum(np.bitwise_count(a).sum(-1, dtype=np.int64), np.bitwise_count(b).sum(-1, dtype=np.int64))
-    return np.where(3 * both >= least - 4, both / np.maximum(least, 1), -1.0)
+    return np.where(5 * both >= 3 * least - 8, both / np.maximum(least, 1), -1.0)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +161,38 @@ class Tree:
             yield a[near], b[near]
 
 
+class _Likeliest:
+    """The ``most`` likeliest partners of each row, of pairs that come a few at a time."""
+
+    def __init__(self, nodes: np.ndarray, most: int):
+        self._nodes, self._most, self._room = nodes, most, 2 * (most + 1) * len(nodes)
+        self._parts, self._pairs = [], 0
+
+    def add(self, a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> None:
+        near = likeness >= 0
+        if near.any():
+            self._parts.append((a[near].astype(np.int32), b[near].astype(np.int32), likeness[near].astype(np.float32)))
+            self._pairs += int(near.sum())
+            if self._pairs > self._room:
+                self._prune()
+
+    def _prune(self) -> np.ndarray:
+        """Keep one partner more than wanted, which tells that there are more; returns each pair's place in its row."""
+        a, b, likeness = (np.concatenate([p[i] for p in self._parts]) if self._parts else np.zeros(0, np.int32) for i in range(3))
+        order = np.lexsort((self._nodes[b], -likeness, a))
+        a, b, likeness = a[order], b[order], likeness[order]
+        place = np.arange(len(a)) - np.searchsorted(a, a)
+        kept = place <= self._most
+        self._parts, self._pairs = [(a[kept], b[kept], likeness[kept])], int(kept.sum())
+        return place[kept]
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs, and the rows that have further partners."""
+        place = self._prune()
+        [(a, b, _)] = self._parts
+        return a[place < self._most], b[place < self._most], a[place == self._most]
+
+
 def _search(most: int):
     """Find, for each member of a group, the ``most`` likeliest others that it isn't connected to; a null says there are more."""
 
@@ -167,22 +205,15 @@ def _search(most: int):
         if not len(rest):
             return empty
         points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
-        found = list(Tree(points, sizes, rest).pairs(Tree(points, sizes, np.arange(len(nodes))), points, sizes))
-        if not found:
-            return empty
-        a, b = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        sketches = _sketches(table["sketch"])
         # A search over two parts of a group leaves the pairs inside a part to that part's own search.
         within = table["low"][0].as_py() == table["high"][0].as_py()
-        kept = (root[a] != root[b]) & (within | (part[a] != part[b]))
-        a, b = a[kept], b[kept]
-        sketches = _sketches(table["sketch"])
-        likely = np.concatenate([_likeness(sketches[a[i : i + 65536]], sketches[b[i : i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)])
-        a, b, likely = a[likely >= 0], b[likely >= 0], likely[likely >= 0]
-        order = np.lexsort((nodes[b], -likely, a))
-        a, b = a[order], b[order]
-        place = np.arange(len(a)) - np.searchsorted(a, a)
-        more = np.unique(a[place == most])
-        a, b = a[place < most], b[place < most]
+        likeliest = _Likeliest(nodes, most)
+        for a, b in Tree(points, sizes, rest).pairs(Tree(points, sizes, np.arange(len(nodes))), points, sizes):
+            kept = (root[a] != root[b]) & (within | (part[a] != part[b]))
+            a, b = a[kept], b[kept]
+            likeliest.add(a, b, _likeness(sketches[a], sketches[b]))
+        a, b, more = likeliest.result()
         low, high = np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])
         return pa.table({"a": pa.array(np.append(low, nodes[more])), "b": pa.concat_arrays([pa.array(high), pa.nulls(len(more), pa.int64())])})
 
@@ -226,17 +257,21 @@ def _filter(hashes: DataFrame) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose texts have similar sets. A text that comes in several pairs is taken apart once per group."""
     for batch in batches:
-        for start, end in groups(batch["text_a"]):
-            part = batch.slice(start, end - start)
-            known = part["text_b"].dictionary_encode()
-            right = [s for a, z in groups(known.dictionary) for s in shingle_sets(known.dictionary.slice(a, z - a))]
+        texts = [batch[c].cast(pa.large_string()) for c in ("text_a", "text_b")]
+        ends = np.cumsum(sum(pc.binary_length(t).to_numpy(zero_copy_only=False) for t in texts))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + COMPARED_BYTES, side="right")))
+            known = pa.chunked_array([t.slice(start, end - start) for t in texts]).combine_chunks().dictionary_encode()
+            sets, codes = shingle_sets(known.dictionary), known.indices.to_numpy()
             similar = []
-            for a, i in zip(shingle_sets(part["text_a"]), known.indices.to_pylist()):
-                b = right[i]
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            for i, j in zip(codes[: end - start].tolist(), codes[end - start :].tolist()):
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                similar.append(100 * shared >= PERCENT * (len(sets[i]) + len(sets[j]) - shared))
+            yield batch.select(["a", "b"]).slice(start, end - start).filter(pa.array(similar, pa.bool_()))
+            start = end
 
 
 def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -264,8 +299,14 @@ def _shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
-    path = f"{fresh_dir(table.sparkSession, name)}/table"
-    table.write.option("compression", "zstd").parquet(path)
+    """Write a table and read it back. Rows go to Python workers in batches bounded by their size, as texts can be long."""
+    conf, path = table.sparkSession.conf, f"{fresh_dir(table.sparkSession, name)}/table"
+    before = conf.get(_BATCH_BYTES)
+    conf.set(_BATCH_BYTES, str(2 * COMPARED_BYTES))
+    try:
+        table.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_BATCH_BYTES, before)
     return table.sparkSession.read.parquet(path)
 
 
