@@ -340,7 +340,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     first = _stored(_candidates(small.drop("first").join(points, "node"), SMALL_GROUP).union(stars).distinct(), "pairs")
     links = _stored(_verified(first, signed, texts), "links")
 
-    roots, tested, most, more = components(links), first, 64, True
+    roots, tested, most, more = components(links), first, 16, True
     while more:
         large = members.where(F.col("size") > SMALL_GROUP).join(roots.withColumnRenamed("vertex", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = large.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
