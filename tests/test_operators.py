@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from txnscope.operators.ranking import exact_percentiles, top_k, with_positions
+from txnscope.operators.ranking import exact_percentiles, top_k, with_positions, with_tiles
 from txnscope.plans.reports import fraud_score_auc
 
 
@@ -94,3 +94,26 @@ def test_hot_key_split_join_equals_plain_join(spark):
     assert sorted(map(tuple, split.select("rid", "k", "first_rid").collect())) == sorted(
         map(tuple, plain.select("rid", "k", "first_rid").collect())
     )
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 20])
+def test_tiles_equal_a_full_sort(spark, accuracy):
+    # Many equal values lie across the cuts; a coarse sketch puts brackets in wrong places.
+    rows = [(i, float(i * 7919 % 1000 if i % 3 else 500)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(6)
+    order = sorted(rows, key=lambda r: (r[1], -r[0]))
+    for tiles in (1, 7, 10):
+        expected = {r[0]: -(-(i + 1) * tiles // len(rows)) for i, r in enumerate(order)}
+        assert {r.id: r.tile for r in with_tiles(df, "v", [F.col("id").desc()], tiles, accuracy=accuracy).collect()} == expected
+    few = with_tiles(df.where("id < 3"), "v", [F.col("id").desc()], 10)
+    assert sorted(r.tile for r in few.collect()) == [4, 7, 10]
+    assert with_tiles(df.where("id < 0"), "v", [], 10).count() == 0
+
+
+def test_tiles_sort_only_rows_near_cuts(spark, monkeypatch):
+    from txnscope.operators import ranking
+
+    seen = []
+    monkeypatch.setattr(ranking, "with_positions", lambda df, *a, f=ranking.with_positions: seen.append(df.count()) or f(df, *a))
+    with_tiles(spark.range(100_000).withColumn("v", F.rand(3)), "v", [], 10).count()
+    assert 0 < seen[0] < 1500

@@ -217,3 +217,15 @@ def test_risk_scores_use_stored_profiles_also_after_a_restart(spark, scratch):
     _wait(jobs.start_risk_scoring(spark, landing, f"{scratch}/profiles", f"{scratch}/r", f"{scratch}/ck"))
     got = {r["log_offset"]: (r["spend_vs_avg"], r["merchant_rate"]) for r in spark.read.parquet(f"{scratch}/r").collect()}
     assert got == {0: (10 / 5.001, pytest.approx(1 / 3)), 1: (None, pytest.approx(1 / 3)), 2: (10 / 9.001, None)}
+
+
+def test_dedup_does_not_need_rising_offsets(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    event = lambda name, second: (payload(second, "grocery", 1.0, **({"transaction_id": name} if name else {})), second)
+    land(landing, [[event("a", 1), event("a", 2), event(None, 3)]], offset_start=100)
+    _wait(jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck"))
+    # After a restart, files with lower offsets bring a new id, an event without one, and one more delivery of the first id.
+    land(landing, [[event("b", 5), event("a", 6), event(None, 7)], [event("b", 8), event("c", 9)]], first_index=1, offset_start=10)
+    _wait(jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck"))
+    rows = spark.read.parquet(f"{scratch}/out").select("log_offset", "transaction_id").collect()
+    assert sorted(map(tuple, rows)) == [(10, "b"), (12, None), (14, "c"), (100, "a"), (102, None)]

@@ -87,6 +87,58 @@ def with_positions(
     )
 
 
+def _tile_of(position: int | Column, tiles: int, n: int):
+    """The 1-based tile of a 0-based position, when ``n`` rows are cut into ``tiles``."""
+    return ((position + 1) * tiles + n - 1) // n if isinstance(position, int) else F.ceil((position + 1) * F.lit(tiles) / F.lit(n))
+
+
+def with_tiles(df: DataFrame, value_col: str, ties: list[Column], tiles: int, tile_col: str = "tile", accuracy: int = 10_000) -> DataFrame:
+    """Cut rows into ``tiles`` of even size by a non-null number, equal ones in the order ``ties``; adds each row's tile from 1.
+
+    Only rows near a cut are sorted. A sketch brackets the value at each cut. One pass counts the
+    rows up to each bracket, which settles the tile of all rows between brackets. Where it doesn't,
+    because the sketch was off, those rows are sorted too. ``df`` is read several
+    times and checkpointed for it.
+    """
+    rows = df.checkpoint(eager=True)
+    value = F.col(value_col)
+    steps = [min(max(i / tiles + d / accuracy, 0.0), 1.0) for i in range(1, tiles) for d in (-2, 2)]
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value_col, steps or [0.5], accuracy).alias("at")).first()
+    n = found["n"]
+    if tiles == 1 or not n:
+        return rows.withColumn(tile_col, F.lit(1).cast("int"))
+    brackets: list[list[float]] = []
+    for low, high in zip(found["at"][::2], found["at"][1::2]):
+        if brackets and low <= brackets[-1][1]:
+            brackets[-1][1] = max(high, brackets[-1][1])
+        else:
+            brackets.append([low, high])
+
+    # Parts 0, 2, 4 ... lie between brackets and parts 1, 3, 5 ... in them.
+    part = F.lit(0)
+    for low, high in brackets:
+        part = part + F.when(value > high, 2).when(value >= low, 1).otherwise(0)
+    counted = {r["part"]: r["n"] for r in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before, at, settled = {}, 0, {}
+    for i in sorted(counted):
+        before[i], last = at, at + counted[i] - 1
+        if i % 2 == 0 and _tile_of(at, tiles, n) == _tile_of(last, tiles, n):
+            settled[i] = _tile_of(at, tiles, n)
+        at = last + 1
+
+    def looked_up(of: Column, numbers: dict[int, int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), of)
+
+    placed = rows.withColumn("_part", part)
+    near = placed.where(~F.col("_part").isin([*settled])) if settled else placed
+    sorted_ = with_positions(near, [value.asc(), *ties], ["_part"])
+    tile = _tile_of(looked_up(F.col("_part"), before) + F.col("position"), tiles, n)
+    result = sorted_.select(*df.columns, tile.cast("int").alias(tile_col))
+    if settled:
+        result = result.unionByName(placed.where(F.col("_part").isin([*settled])).select(*df.columns, looked_up(F.col("_part"), settled).cast("int").alias(tile_col)))
+    return result
+
+
 def index_at(n: Column, percent: int) -> Column:
     """0-based index floor(n * percent / 100), exact for integer percents."""
     return F.floor(n * F.lit(percent) / F.lit(100)).cast("bigint")

@@ -56,17 +56,18 @@ def write_validated(classified: DataFrame, valid_dir: str, quarantine_dir: str)
     ).parquet(quarantine_dir)
 
 
-def recent_sample(valid: DataFrame, n_max: int = RECENT_SAMPLE) -> DataFrame:
+def recent_sample(valid: DataFrame, n_max: int = RECENT_SAMPLE, per_second: DataFrame | None = None) -> DataFrame:
     """The ``n_max`` valid events with the greatest (arrival_time, log_offset).
 
-    Events are first counted per second of arrival. The latest ``n_max`` such
+    Events are first counted per second of arrival (``per_second``, with columns
+    second and events, if that is known already). The latest ``n_max`` such
     seconds tell from when on events can belong to the sample, so older rows are
     never sorted or merged, and the scan may skip them.
     """
-    second = F.unix_seconds("arrival_time").alias("second")
-    latest = valid.groupBy(second).agg(F.count(F.lit(1)).alias("events")).orderBy(F.desc("second")).limit(n_max)
+    if per_second is None:
+        per_second = valid.groupBy(F.unix_seconds("arrival_time").alias("second")).agg(F.count(F.lit(1)).alias("events"))
     found = 0
-    for row in latest.collect():
+    for row in per_second.orderBy(F.desc("second")).limit(n_max).collect():
         found += row["events"]
         if found >= n_max:
             valid = valid.filter(F.col("arrival_time") >= F.timestamp_seconds(F.lit(row["second"])))
@@ -83,23 +84,36 @@ def recent_latency_percentiles(valid: DataFrame, n_max: int = RECENT_SAMPLE) ->
 
 
 def run_summary(classified: DataFrame, n_max: int = RECENT_SAMPLE) -> DataFrame:
-    """Consumer run summary: counts, throughput over the arrival span, recent latency, window count."""
+    """Consumer run summary: counts, throughput over the arrival span, recent latency, window count.
+
+    One pass parses every payload and leaves a few figures per arrival second
+    and event window. They give all counts, and from which second on events belong to the
+    latency sample; only those last seconds are parsed again.
+    """
     valid = F.col("reason").isNull()
-    counts = classified.agg(
-        F.sum(F.when(valid, 1).otherwise(0)).cast("bigint").alias("total_processed"),
-        F.sum(F.when(valid, 0).otherwise(1)).cast("bigint").alias("total_rejected"),
-        F.min(F.when(valid, F.col("arrival_time"))).alias("_first"),
-        F.max(F.when(valid, F.col("arrival_time"))).alias("_last"),
-        F.count_distinct(F.when(valid, F.floor(F.unix_micros("event_time") / F.lit(10_000_000)))).alias("windows"),
+    figures = (
+        classified.groupBy(
+            F.unix_seconds("arrival_time").alias("second"),
+            F.when(valid, F.floor(F.unix_micros("event_time") / F.lit(10_000_000))).alias("window"),
+        )
+        .agg(
+            F.count_if(valid).alias("events"),
+            F.count_if(~valid).alias("rejected"),
+            F.min(F.when(valid, F.col("arrival_time"))).alias("first"),
+            F.max(F.when(valid, F.col("arrival_time"))).alias("last"),
+        )
+        .checkpoint(eager=True)
     )
-    span = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6)
-    counts = counts.select(
-        F.coalesce(F.col("total_processed"), F.lit(0)).cast("bigint").alias("total_processed"),
-        F.coalesce(F.col("total_rejected"), F.lit(0)).cast("bigint").alias("total_rejected"),
-        F.when(span > 0, F.col("total_processed") / span).otherwise(F.lit(0.0)).alias("throughput"),
-        "windows",
+    span = (F.unix_micros(F.max("last")) - F.unix_micros(F.min("first"))) / F.lit(1e6)
+    counts = figures.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_processed"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("total_rejected"),
+        F.when(span > 0, F.sum("events") / span).otherwise(F.lit(0.0)).alias("throughput"),
+        F.count_distinct("window").alias("windows"),
     )
-    pct = recent_latency_percentiles(valid_events(classified), n_max)
+    per_second = figures.where("events > 0").groupBy("second").agg(F.sum("events").alias("events"))
+    recent = recent_sample(valid_events(classified), n_max, per_second)
+    pct = exact_percentiles(with_latency(recent), "latency_ms", LATENCY_PERCENTS)
     # both sides are single-row aggregates; joining on a constant key pairs them
     joined = counts.withColumn("_one", F.lit(1)).join(pct.withColumn("_one", F.lit(1)), "_one")
     return joined.select(

@@ -11,7 +11,7 @@ from txnscope.functions.money import exact_sum, half_up_mean_cents, mean_of, to_
 from txnscope.functions.text import loose_key, strip_whitespace
 from txnscope.functions.time import parse_utc_timestamp, utc_date, utc_hour, utc_weekday
 from txnscope.operators.group_stats import bounded_for_broadcast
-from txnscope.operators.ranking import top_k, with_positions
+from txnscope.operators.ranking import top_k, with_positions, with_tiles
 from txnscope.plans.features import TXN_STATS_CTE_SQL, scored_transactions
 from txnscope.session import fresh_dir
 from txnscope.sources.schemas import CARD_TXN_COLUMNS
@@ -292,15 +292,11 @@ def fraud_score_auc(txns: DataFrame) -> DataFrame:
 def risk_score_calibration(txns: DataFrame, buckets: int = 10) -> DataFrame:
     """Fraud rate per tenth of the score distribution, cut by exact row position."""
     scored = scored_transactions(txns).filter(F.col("fraud_risk_score").isNotNull())
-    order = [
-        F.col("fraud_risk_score").asc(),
-        F.col("transaction_id").asc_nulls_first(),
-        F.col("amount").asc_nulls_first(),
-    ]
-    placed = with_positions(scored.select("fraud_risk_score", "transaction_id", "amount", "is_fraud"), order)
-    decile = F.ceil((F.col("position") + 1) * F.lit(buckets) / F.col("group_size")).cast("int")
+    ties = [F.col("transaction_id").asc_nulls_first(), F.col("amount").asc_nulls_first()]
+    narrow = scored.select("fraud_risk_score", "transaction_id", "amount", "is_fraud")
+    placed = with_tiles(narrow, "fraud_risk_score", ties, buckets, "decile")
     return (
-        placed.groupBy(decile.alias("decile"))
+        placed.groupBy("decile")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("fraud_risk_score").alias("min_score"),

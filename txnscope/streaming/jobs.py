@@ -244,9 +244,11 @@ def start_quarantine(spark, landing_dir, output_dir, checkpoint_dir, files_per_t
 def start_dedup(
     spark, landing_dir, output_dir, checkpoint_dir, horizon: str | None = None, files_per_trigger=1, trigger=None
 ) -> StreamingQuery:
-    """Keep the delivery with the least offset of each transaction id; events without an id are all kept.
+    """Keep the first delivery of each transaction id; events without an id are all kept.
 
-    Files must arrive in the order of their offsets.
+    Of several deliveries in one trigger the one with the least offset is the
+    first. The state of an id holds the trigger that wrote it, so later deliveries
+    are known as such whatever their offsets, also after a restart.
 
     Without ``horizon`` every id seen stays in the state store (exact over the
     whole stream; use the RocksDB state store provider for large id sets).
@@ -255,26 +257,23 @@ def start_dedup(
     """
     valid = valid_events(classified_event_stream(spark, landing_dir, files_per_trigger))
     columns = ["log_offset", "arrival_time", "event_time", "transaction_id", "category", "amount"]
-    keyed = valid.withColumn(
-        "_dedup_key", F.coalesce(F.col("transaction_id"), F.concat(F.lit("\u0000offset:"), F.col("log_offset").cast("string")))
-    )
     if horizon:
+        keyed = valid.withColumn(
+            "_dedup_key", F.coalesce(F.col("transaction_id"), F.concat(F.lit("\u0000offset:"), F.col("log_offset").cast("string")))
+        )
         kept = keyed.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(["_dedup_key"])
         return _to_parquet(kept.select(*columns), output_dir, checkpoint_dir, trigger, "dedup_events")
 
-    # The least offset per id is the same whichever task reads a delivery first. A redelivery
-    # reports its id again with the old offset, which lies below those of this trigger.
-    first = keyed.groupBy("_dedup_key").agg(F.min(F.struct(*columns)).alias("first")).select("first.*")
-    ledger = f"{checkpoint_dir}/offset_ledger"
+    # Spark records the time of a trigger before it runs it, so a repeated trigger has the same one.
+    named = valid.where("transaction_id is not null").withColumn("_now", F.current_timestamp())
+    seen = named.groupBy("transaction_id").agg(F.min(F.struct(*columns)).alias("first"), F.min("_now").alias("written"))
+    new = seen.where(F.col("written") == F.current_timestamp()).select("first.*")
+    kept = new.unionByName(valid.where("transaction_id is null").select(*columns))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = int(_read_text(spark, f"{ledger}/{batch_id - 1}") or -1) if batch_id else -1
-        out = f"{output_dir}/batch_id={batch_id}"
-        batch.where(F.col("log_offset") > before).write.mode("overwrite").parquet(out)
-        highest = spark.read.parquet(out).agg(F.max("log_offset")).first()[0]
-        _write_text(spark, f"{ledger}/{batch_id}", str(before if highest is None else highest))
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
-    return _per_batch(first, write, checkpoint_dir, trigger, "dedup_events", mode="update")
+    return _per_batch(kept, write, checkpoint_dir, trigger, "dedup_events", mode="update")
 
 
 def write_risk_profiles(txns: DataFrame, profiles_dir: str) -> None:
