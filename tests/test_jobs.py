@@ -56,6 +56,36 @@ def test_profile_merge_is_idempotent_and_split_independent(spark, scratch):
     assert want.groupBy("user_id").count().filter("count > 1").count() == 0
 
 
+def test_small_profile_merge_reads_only_its_buckets(spark, scratch):
+    txns = read_conformed_txns(spark, table_path(data_dir("sf0.001"), "card_txns"))
+    target = os.path.join(scratch, "profiles")
+    before = profiles.merge_user_profiles(spark, txns.where("user_id != 1001"), target, buckets=8).count()
+    one = txns.where("user_id = 1001")
+    own = f"bucket={one.select(profiles._bucket_of('user_id', 8)).first()[0]}"
+    # All files of other buckets are made unreadable on purpose, and the contents put back afterwards.
+    others = {p: open(p, "rb").read() for p in _parquet_files(target) if "bucket=" in p and own not in p}
+    assert len({os.path.basename(os.path.dirname(p)) for p in others}) == 7
+    checksums = {p: os.path.join(os.path.dirname(p), f".{os.path.basename(p)}.crc") for p in others}
+    for path in others:
+        os.rename(checksums[path], checksums[path] + ".aside")
+        with open(path, "wb") as file:
+            file.write(b"unreadable")
+    profiles.merge_user_profiles(spark, one, target)
+    for path, data in others.items():
+        with open(path, "wb") as file:
+            file.write(data)
+    after = profiles.current_profiles(spark, target)
+    assert after.count() == before + 1
+    whole = profiles.merge_user_profiles(spark, txns, os.path.join(scratch, "whole"))
+    assert after.exceptAll(whole).count() == whole.exceptAll(after).count() == 0
+
+
+def test_profile_merge_of_nothing(spark, scratch):
+    txns = read_conformed_txns(spark, table_path(data_dir("sf0.001"), "card_txns"))
+    assert profiles.merge_user_profiles(spark, txns.where("user_id < 0"), scratch).count() == 0
+    assert profiles.merge_user_profiles(spark, txns, scratch).count() == txns.where("transaction_id is not null").select("user_id").distinct().count()
+
+
 def test_synthetic_distribution_and_partition_independence(spark):
     merchants = read_merchants(spark, table_path(data_dir("sf0.001"), "merchants"))
     a = synthetic.synthetic_transactions(spark, 200_000, merchants, seed=42, num_partitions=3)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscope.functions.money import exact_sum, mean_of, to_double
@@ -85,61 +85,81 @@ def user_category_spend(txns: DataFrame) -> DataFrame:
 # Incremental profile merge
 
 
-def _ledger_keys(batch: DataFrame) -> DataFrame:
-    return (
-        batch.filter(F.col("transaction_id").isNotNull())
-        .select("user_id", "transaction_id", "amount", "timestamp")
-        .dropDuplicates()
-    )
+_KEY_SCHEMA = "user_id long, transaction_id string, amount double, timestamp timestamp, bucket int"
+_PROFILE_SCHEMA = "user_id long, txn_count long, total_spend double, max_spend double, last_seen timestamp"
+
+#: Hash buckets of card holders in a new profile table; an existing one keeps its own number.
+BUCKETS = 64
+
+
+def _bucket_of(user_id: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
+
+
+def _ledger_keys(batch: DataFrame, buckets: int) -> DataFrame:
+    keys = batch.filter(F.col("transaction_id").isNotNull()).select("user_id", "transaction_id", "amount", "timestamp").dropDuplicates()
+    return keys.withColumn("bucket", _bucket_of("user_id", buckets))
+
 
+def _latest_version(spark: SparkSession, target_dir: str) -> int:
+    """Number of the last complete version, or 0."""
+    names = [n for n in list_names(spark, f"{target_dir}/versions") if path_exists(spark, f"{target_dir}/versions/{n}/_SUCCESS")]
+    return max(map(int, names), default=0)
 
-def _latest_version(spark: SparkSession, profile_root: str) -> int | None:
-    done = [
-        int(name.split("=", 1)[1])
-        for name in list_names(spark, profile_root)
-        if name.startswith("v=") and path_exists(spark, f"{profile_root}/{name}/_SUCCESS")
-    ]
-    return max(done) if done else None
 
+def _bucket_versions(spark: SparkSession, target_dir: str) -> dict[int, int]:
+    """For each bucket the version that last wrote its profiles."""
+    if not (latest := _latest_version(spark, target_dir)):
+        return {}
+    return {r.bucket: r.version for r in spark.read.schema("bucket int, version int").parquet(f"{target_dir}/versions/{latest}").collect()}
 
-def current_profiles(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    version = _latest_version(spark, f"{target_dir}/profile")
-    if version is None:
-        return None
-    return spark.read.parquet(f"{target_dir}/profile/v={version:08d}")
 
+def _profiles_of(spark: SparkSession, target_dir: str, versions: dict[int, int]) -> DataFrame:
+    paths = [f"{target_dir}/profiles/{version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.schema(_PROFILE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _PROFILE_SCHEMA)
 
-def merge_user_profiles(spark: SparkSession, batch: DataFrame, target_dir: str) -> DataFrame:
+
+def current_profiles(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The profile table as the last complete merge left it."""
+    return _profiles_of(spark, target_dir, _bucket_versions(spark, target_dir))
+
+
+def merge_user_profiles(spark: SparkSession, batch: DataFrame, target_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge a batch of conformed transactions into the keyed profile table at ``target_dir``.
 
     The target holds a ledger of distinct (user_id, transaction_id, amount,
-    timestamp) keys already merged and numbered versions of the profile
-    table. A merge appends only keys the ledger lacks, recomputes the
-    profiles of the card holders the batch touches from the ledger, and
-    writes a new version: untouched holders are carried over, touched ones
-    replaced, new ones inserted. Re-merging a batch adds nothing, any split
-    of a table into batches ends in the same profiles, and a run that fails
-    before its version is complete leaves the previous version current; the
-    rerun finds the keys it already appended and does not count them twice.
+    timestamp) keys already merged, the profiles, and numbered versions that
+    say which files are current. All are laid out in hash buckets of card
+    holders, and a merge reads and writes only the buckets of its batch. It
+    appends the keys that the ledger lacks, recomputes the profiles of the card
+    holders in the batch from the ledger, and rewrites their buckets.
+
+    Re-merging a batch adds nothing, any split of a table into batches ends in
+    the same profiles, and a run that fails before its version is complete
+    leaves the previous one current; the rerun finds the keys it already
+    appended and does not count them twice.
     """
-    ledger_dir = f"{target_dir}/ledger"
-    keys = _ledger_keys(batch)
-    if path_exists(spark, ledger_dir):
+    ledgers = [name for name in list_names(spark, target_dir) if name.startswith("ledger_of_")]
+    ledger_dir = f"{target_dir}/{ledgers[0] if ledgers else f'ledger_of_{buckets}'}"
+    buckets = int(ledger_dir.rpartition("_")[2])
+    keys = _ledger_keys(batch, buckets).checkpoint(eager=True)
+    touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
+
+    def ledger() -> DataFrame:
         # A run that died while writing may have left a folder without any finished file.
-        ledger = spark.read.schema(keys.schema).parquet(ledger_dir)
-        cond = None
-        for c in ["user_id", "transaction_id", "amount", "timestamp"]:
-            term = keys[c].eqNullSafe(ledger[c])
-            cond = term if cond is None else cond & term
-        new_keys = keys.join(ledger, cond, "left_anti")
-    else:
-        new_keys = keys
-    new_keys.write.mode("append").parquet(ledger_dir)
-
-    ledger = spark.read.schema(keys.schema).parquet(ledger_dir)
-    touched = keys.select("user_id").distinct()
+        return spark.read.schema(_KEY_SCHEMA).parquet(ledger_dir).where(F.col("bucket").isin(touched))
+
+    new_keys = keys
+    if ledgers:
+        known = ledger()
+        same = [keys[c].eqNullSafe(known[c]) for c in ["user_id", "transaction_id", "amount", "timestamp"]]
+        new_keys = keys.join(known, (keys["bucket"] == known["bucket"]) & same[0] & same[1] & same[2] & same[3], "left_anti")
+    new_keys.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(ledger_dir)
+
+    holders = keys.select("user_id").distinct()
+    merged = ledger()
     fresh = (
-        ledger.join(touched, ledger["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
+        merged.join(holders, merged["user_id"].eqNullSafe(holders["user_id"]), "left_semi")
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
@@ -148,16 +168,14 @@ def merge_user_profiles(spark: SparkSession, batch: DataFrame, target_dir: str)
             F.max("timestamp").alias("last_seen"),
         )
     )
-    previous = current_profiles(spark, target_dir)
-    if previous is not None:
-        kept = previous.join(touched, previous["user_id"].eqNullSafe(touched["user_id"]), "left_anti")
-        profile = kept.unionByName(fresh)
-    else:
-        profile = fresh
-    version = (_latest_version(spark, f"{target_dir}/profile") or 0) + 1
-    out = f"{target_dir}/profile/v={version:08d}"
-    profile.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    versions, version = _bucket_versions(spark, target_dir), _latest_version(spark, target_dir) + 1
+    previous = _profiles_of(spark, target_dir, {b: v for b, v in versions.items() if b in touched})
+    kept = previous.join(holders, previous["user_id"].eqNullSafe(holders["user_id"]), "left_anti")
+    placed = kept.unionByName(fresh).withColumn("bucket", _bucket_of("user_id", buckets))
+    placed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target_dir}/profiles/{version}")
+    now = versions | dict.fromkeys(touched, version)
+    spark.createDataFrame([*now.items()], "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(f"{target_dir}/versions/{version}")
+    return current_profiles(spark, target_dir)
 
 
 # ---------------------------------------------------------------------------
