@@ -265,3 +265,52 @@ def test_empty_tables(spark, docs, scratch):
     assert token_store.read_tokens(spark, f"{scratch}/none").count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk.top_k(vectors, vectors).count() == 0
+
+
+def test_interrupted_commit_counts_for_nothing(spark, scratch, monkeypatch):
+    schema = "source string, lang string, tokenizer string, change string, n_tokens long, old_n_tokens long"
+    batch = spark.createDataFrame([("a", "en", "v1", "insert", 7, None)], schema)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(token_counts, "hadoop_path", stopped)  # after the changes are written, before they are committed
+        with pytest.raises(RuntimeError):
+            token_counts.commit_batch(batch, scratch, "day-1")
+    assert token_counts.totals(spark, scratch).count() == 0
+    assert token_counts.commit_batch(batch, scratch, "day-1")
+    assert not token_counts.commit_batch(batch, scratch, "day-1")
+    # Another run that committed the same batch at the same time doesn't count twice.
+    token_counts.signed_changes(batch).write.parquet(f"{scratch}/deltas/day-1-zzz")
+    open(f"{scratch}/commits/day-1-zzz", "w").close()
+    assert [tuple(r) for r in token_counts.totals(spark, scratch).collect()] == [("a", "en", "v1", 1, 7)]
+
+
+@pytest.mark.parametrize(
+    "text,names",
+    [
+        ("mit see the license file", {"mit"}),
+        ("MIT -->", {"mit"}),
+        ("(MIT OR Apache-2.0) and more or", {"mit", "apache-2.0", "more"}),
+        ("gpl-2.0 with classpath-exception-2.0 applies here", {"gpl-2.0"}),
+        ("-- none", set()),
+        ("(mit or bsd", {"mit", "bsd"}),
+    ],
+)
+def test_licence_expression_ends_where_prose_begins(text, names):
+    assert licenses.evaluate(text)[0] == names
+
+
+def test_base_licence_columns_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    bits = ["under", "the", "mit", "MIT", "license", "License,", "apache", "version", "2", "2.0", "cc", "by", "nc", "cc-by-nc", "x", "é", "\n", "--"]
+    texts = [" ".join(draw.choice(bits, draw.integers(0, 60))) for _ in range(400)]
+    texts += ["under the mit license " * 3, "apache license version 2"]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        own = words(text)
+        found = [(at, label) for phrase, label in licenses.BASE_PHRASES.items() for at in range(len(own)) if own[at : at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in found]
+        expected = (len(own), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({x for _, x in found})))
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == expected

@@ -53,15 +53,36 @@ def openness(licence: str) -> float:
     return OPENNESS[max((k for k in OPENNESS if licence.startswith(k)), key=len)]
 
 
+def leading_expression(tokens: list[str]) -> list[str]:
+    """The tokens up to the first that can't continue a licence expression, such as the words of a sentence after it."""
+    taken, whole, depth, operand = [], 0, 0, True
+    for token in tokens:
+        if operand:
+            if token in _STRENGTH or token == ")" or not (token == "(" or token[0].isalnum()):
+                break
+            operand = token == "("
+            depth += operand
+        elif token == ")" and depth:
+            depth -= 1
+        elif token in _STRENGTH:
+            operand = True
+        else:
+            break
+        taken.append(token)
+        if not operand and not depth:
+            whole = len(taken)
+    return taken[:whole] if whole else taken
+
+
 def evaluate(expression: str) -> tuple[set[str], float]:
     """The licences that an expression names and how freely it lets a text be reused.
 
     ``or`` leaves the choice, so the freest side counts; ``and`` binds to both, so
     the strictest does; an exception after ``with`` loosens its licence a little.
-    ``with`` binds closest, then ``and``. An expression that is not well formed
-    counts as if all of its licences applied.
+    ``with`` binds closest, then ``and``. Text after the expression is ignored. An
+    expression that is not well formed counts as if all of its licences applied.
     """
-    tokens = _TOKEN.findall(expression.lower())
+    tokens = leading_expression(_TOKEN.findall(expression.lower()))
     names = {t for i, t in enumerate(tokens) if t not in _STRENGTH and t not in "()" and (i == 0 or tokens[i - 1] != "with")}
     values: list[float] = []
     waiting: list[str] = []

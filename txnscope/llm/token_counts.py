@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,31 +64,27 @@ def commit_batch(changes: DataFrame, path: str, batch: str) -> bool:
     """Add a batch of changes to the totals under ``path``; false if a batch of that name had been added before.
 
     ``batch`` is used as a file name. A run that fails midway leaves nothing that
-    counts, and of two runs at once only one counts.
+    counts, and of two runs at once only one counts: a batch is committed by
+    an empty file that names the attempt, and the first name of a batch counts.
     """
     spark = changes.sparkSession
-    if batch in list_names(spark, f"{path}/commits"):
+    if batch in _committed(spark, path):
         return False
     attempt = f"{batch}-{uuid.uuid4().hex[:12]}"
     signed_changes(changes).write.parquet(f"{path}/deltas/{attempt}")
-    fs, marker = hadoop_path(spark, f"{path}/commits/{batch}")
-    try:
-        out = fs.create(marker, False)
-    except Py4JJavaError:
-        if fs.exists(marker):
-            return False
-        raise
-    out.write(bytearray(attempt.encode()))
-    out.close()
+    fs, marker = hadoop_path(spark, f"{path}/commits/{attempt}")
+    fs.create(marker, False).close()
     return True
 
 
+def _committed(spark: SparkSession, path: str) -> dict[str, str]:
+    """The attempt that counts for each committed batch."""
+    return {name.rpartition("-")[0]: name for name in sorted(list_names(spark, f"{path}/commits"), reverse=True)}
+
+
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer over all committed batches; groups without either are left out."""
-    committed = []
-    for batch in list_names(spark, f"{path}/commits"):
-        if not batch.startswith("."):
-            committed.append(spark.read.text(f"{path}/commits/{batch}").first().value)
+    committed = _committed(spark, path).values()
     if not committed:
         return spark.createDataFrame([], _DELTAS)
     deltas = spark.read.schema(_DELTAS).parquet(*(f"{path}/deltas/{attempt}" for attempt in committed))
