@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -253,6 +254,40 @@ def test_text_of_drawings_formulas_and_text_areas():
     assert shown("<p>a<textarea>\n x\n  <b>y</b></textarea>b") == "a\n x\n  <b>y</b>\nb"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>x<!-- unclosed <p>y", "x"),
+        ("<!-->a<!--->b<!-- c --!>d", "abd"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+        ("<table><thead><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+        ("<p style='visibility:hidden'>a <b style='visibility: visible'>b</b> c", "b"),
+        ("<p style='backface-visibility:hidden'>a", "a"),
+        ("<ol start=3><li>a<li>b<li value=9>c<li>d</ol>", "3. a\n4. b\n9. c\n10. d"),
+        ("<textarea>a <b> &amp; c</textarea>", "a <b> & c"),
+        ("<svg><title/><text>a</text></svg>b", "a\nb"),
+        ("<script>a < b; '</scr'</SCRIPT >c", "c"),
+        ('<a href="x>a<p>b', "a\n\nb"),
+    ],
+)
+def test_text_of_irregular_markup(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!--", '<a x="', "<a x='>", "</", "<![", "<title>", "<td rowspan=99999>", "<tr><td colspan=100>"])
+def test_parsing_time_grows_with_the_page_only(part):
+    """A megabyte of unfinished markup would take hours if each piece were searched to the end of the page."""
+    start = time.process_time()
+    html_text.visible_text("<table>" * part.startswith("<t") + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 60
+
+
+def test_page_text_of_null_empty_and_repeated_pages(spark):
+    pages = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "<p>a", "x"), (3, "u", "<p>a", "x"), (3, "u", "<p>a", "x")]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, text string"))
+    assert sorted(found.collect(), key=str) == sorted([(1, "u", None, 0), (2, None, "", 0), (None, "u", "a", 1), (3, "u", "a", 1), (3, "u", "a", 1)], key=str)
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     byte_bpe = tokenizer("byte_bpe_50k.json")

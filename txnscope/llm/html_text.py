@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas select datalist annotation annotation-xml".split())
+HIDDEN = frozenset("head script style template noscript noframes noembed title iframe object audio video canvas select datalist annotation annotation-xml".split())
+
+#: Elements that hold only text, up to their own end tag; character references count in the second kind.
+_RAW = frozenset("script style iframe noframes noembed xmp".split())
+_ONLY_TEXT = _RAW | {"title", "textarea"}
 
 #: Blocks with an empty line around them, and blocks that only start a line of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
@@ -60,29 +64,91 @@ DEEPEST = 200
 #: Cells up to this width are padded, so one long cell doesn't widen every row.
 WIDEST_CELL = 40
 
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: Blank places that spans make in a table: a few in any table, and more with its number of cells.
+_SPANNED, _SPANNED_PER_CELL = 1000, 20
+
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
+_MARKUP = re.compile(r"<(?:(/?)([a-zA-Z][^ \t\n\r\f/>]*+)|(!--)|[!?/])")
+_COMMENT_END = re.compile("--!?>")
+_ATTRIBUTE = re.compile(
+    r"""[ \t\n\r\f/]*+(?:([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"([^"]*+)"|'([^']*+)'|([^ \t\n\r\f>]*+)))?+)?+"""
+)
+
 
 class Element:
-    __slots__ = ("tag", "parts", "attributes")
+    __slots__ = ("tag", "parts", "attributes", "seen")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str], seen: bool = True):
+        """``seen`` says whether the text around the element is visible, which its own style may change."""
         self.tag, self.attributes, self.parts = tag, attributes, []
+        own = _VISIBILITY.findall(attributes.get("style", ""))
+        self.seen = own[-1].lower() == "visible" if own else seen
 
-    def visible(self) -> bool:
-        """Whether the element is shown: not of a hidden kind and not hidden by its own attributes."""
+    def displayed(self) -> bool:
+        """Whether the element takes part in the page: not of a hidden kind and not removed by its own attributes."""
         own = self.attributes
-        return self.tag not in HIDDEN and "hidden" not in own and not _UNSEEN.search(own.get("style") or "")
+        return self.tag not in HIDDEN and "hidden" not in own and not _NOT_DISPLAYED.search(own.get("style", ""))
+
+
+def _attributes(html: str, at: int) -> tuple[dict[str, str], int, bool]:
+    """Attributes of a start tag from ``at`` on, where the tag ends, and whether a slash ends it."""
+    own: dict[str, str] = {}
+    while (found := _ATTRIBUTE.match(html, at))[1]:
+        own.setdefault(found[1].lower(), unescape(found[2] or found[3] or found[4] or ""))
+        at = found.end()
+    return own, found.end(), found[0].endswith("/")
 
 
-class TreeBuilder(HTMLParser):
-    """Builds the element tree of a page."""
+class TreeBuilder:
+    """Builds the element tree of a page, reading each character a fixed number of times at most."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.open = [Element("html", {})]
 
+    def read(self, html: str) -> Element:
+        """The root of the page's tree. A comment without end hides the rest of the page; a tag without end is text."""
+        at = 0
+        while found := _MARKUP.search(html, at):
+            self._text(unescape(html[at : found.start()]))
+            tag = (found[2] or "").lower()
+            if found[3]:
+                # The dashes that begin a comment may also end it.
+                end = _COMMENT_END.search(html, found.end() - 2)
+                at = end.end() if end else len(html)
+            elif not tag:
+                at = html.find(">", found.end() - 1) + 1 or len(html)
+            else:
+                own, end, slash = _attributes(html, found.end())
+                if end == len(html):
+                    at = found.start()
+                    break
+                at = end + 1
+                if found[1]:
+                    self._end(tag)
+                else:
+                    at = self._begin(tag, own, slash, html, at)
+        self._text(unescape(html[at:]))
+        return self.open[0]
+
+    def _begin(self, tag: str, attributes: dict[str, str], slash: bool, html: str, at: int) -> int:
+        """Add an element; if it holds only text, add that too. Returns where to read on."""
+        element = self._start(tag, attributes)
+        around = next((e.tag for e in reversed(self.open) if e is not element and (e.tag in FOREIGN or e.tag in _HOLDS_HTML)), "")
+        if tag in FOREIGN or around in FOREIGN:
+            # A slash ends an element only in drawings and formulas.
+            if slash and self.open[-1] is element:
+                self.open.pop()
+        elif tag in _ONLY_TEXT:
+            end = re.compile(rf"</{tag}(?=[ \t\n\r\f/>])", re.I).search(html, at)
+            text = html[at : end.start() if end else len(html)]
+            if element.seen:
+                element.parts.append(text if tag in _RAW else unescape(text))
+            return end.start() if end else len(html)
+        return at
+
     def _close(self, tags: set[str], inside: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
@@ -96,12 +162,9 @@ class TreeBuilder(HTMLParser):
         if tag not in HOLDS.get(self.open[-1].tag, {tag}):
             self.open.pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> Element:
         if tag == "html":
-            return
-        if self.open[-1].tag == "textarea":
-            self.handle_data(self.get_starttag_text() or "")
-            return
+            return self.open[0]
         self._leave(tag)
         if tag in _ENDS_FOREIGN:
             self._close(FOREIGN, _HOLDS_HTML)
@@ -111,12 +174,13 @@ class TreeBuilder(HTMLParser):
             self._close(*ENDS[tag])
         if tag in _PLACES:
             self._place(tag)
-        element = Element(tag, dict(attrs))
+        element = Element(tag, attributes, self.open[-1].seen)
         # A form between the parts of a table holds none of them.
         empty = tag in VOID or tag == "form" and self.open[-1].tag in _PLACES["td"]
         self.open[-1].parts.append(element)
         if not empty and len(self.open) < DEEPEST:
             self.open.append(element)
+        return element
 
     def _place(self, tag: str) -> None:
         """Go back to where this part of a table stands, and start the row if a cell has none."""
@@ -124,30 +188,19 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in _PLACES[tag]:
                 del self.open[i + 1 :]
                 if tag in ("td", "th") and self.open[i].tag != "tr":
-                    row = Element("tr", {})
+                    row = Element("tr", {}, self.open[i].seen)
                     self.open[i].parts.append(row)
                     self.open.append(row)
                 return
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """A slash ends an element only in drawings and formulas."""
-        self.handle_starttag(tag, attrs)
-        own = self.open[-1]
-        if own.tag == tag and not own.parts:
-            around = next((e.tag for e in reversed(self.open[:-1]) if e.tag in FOREIGN or e.tag in _HOLDS_HTML), "")
-            if tag in FOREIGN or around in FOREIGN:
-                self.open.pop()
-
-    def handle_endtag(self, tag: str) -> None:
-        if self.open[-1].tag == "textarea" != tag:
-            self.handle_data(f"</{tag}>")
-            return
+    def _end(self, tag: str) -> None:
         self._close({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag})
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if _SPACES.sub("", data):
             self._leave()
-        self.open[-1].parts.append(data)
+        if data and self.open[-1].seen:
+            self.open[-1].parts.append(data)
 
 
 class _Lines:
@@ -183,11 +236,12 @@ class _Lines:
         self.done.extend(lines)
 
 
-def _rows(table: Element) -> Iterator[Element]:
+def _rows(table: Element) -> Iterator[tuple[Element, Element]]:
+    """Rows of a table, each after the row group (or table) that it stands in."""
     for part in table.parts:
-        if isinstance(part, Element) and part.visible():
+        if isinstance(part, Element) and part.displayed():
             if part.tag == "tr":
-                yield part
+                yield table, part
             elif part.tag in ROW_GROUPS:
                 yield from _rows(part)
 
@@ -197,32 +251,51 @@ def _outside_rows(table: Element) -> Iterator[Element | str]:
     for part in table.parts:
         if isinstance(part, str) or part.tag != "tr" and part.tag not in ROW_GROUPS:
             yield part
-        elif part.tag in ROW_GROUPS and part.visible():
+        elif part.tag in ROW_GROUPS and part.displayed():
             yield from _outside_rows(part)
 
 
-def _span(cell: Element) -> int:
-    value = cell.attributes.get("colspan") or "1"
-    return min(int(value), 100) if value.isascii() and value.isdigit() and int(value[:4]) else 1
+def _number(element: Element, name: str, default: int) -> int:
+    """A whole number of up to six digits from an attribute."""
+    value = element.attributes.get(name, "").strip()
+    return int(value) if re.fullmatch("-?[0-9]{1,6}", value) else default
 
 
 def _table(table: Element) -> list[str]:
-    """Rows of a table with their cells in columns; whatever else stands in it comes first, as browsers show it."""
+    """Rows of a table with their cells in columns; whatever else stands in it comes first, as browsers show it.
+
+    Cells keep free the columns that they span, and those below them in the rows
+    of their row group that they span.
+    """
     first = _Lines()
     for part in _outside_rows(table):
         _render(part, first)
     first.end_line()
-    rows = []
-    for row in _rows(table):
+    found = list(_rows(table))
+    room = _SPANNED + _SPANNED_PER_CELL * sum(len(row.parts) for _, row in found)
+    rows, taken, group = [], {}, None
+    for n, (own_group, row) in enumerate(found):
+        if own_group is not group:
+            taken, group = {}, own_group
         cells: list[list[str]] = []
         for part in row.parts:
             own = _Lines()
             _render(part, own)
             own.end_line()
-            if isinstance(part, Element) and part.tag in ("td", "th"):
-                cells += [own.done] + [[]] * (_span(part) - 1)
-            elif own.done:
-                cells.append(own.done)
+            is_cell = isinstance(part, Element) and part.tag in ("td", "th") and part.displayed()
+            if not is_cell and not own.done:
+                continue
+            while taken.get(len(cells), 0) > n and room > 0:
+                cells.append([])
+                room -= 1
+            place = len(cells)
+            cells.append(own.done)
+            if is_cell:
+                blank = max(0, min(_number(part, "colspan", 1), 100, room) - 1)
+                cells += [[]] * blank
+                room -= blank
+                if (height := _number(part, "rowspan", 1)) != 1:
+                    taken |= dict.fromkeys(range(place, len(cells)), n + height if height > 0 else len(found))
         rows.append(cells)
     widths = [min(WIDEST_CELL, max((len(line) for row in rows if i < len(row) for line in row[i]), default=0)) for i in range(max(map(len, rows), default=0))]
     lines = first.done
@@ -236,7 +309,7 @@ def _table(table: Element) -> list[str]:
 def _drawn(part: Element, out: _Lines) -> None:
     """The texts of a drawing, each on a line of its own."""
     for child in part.parts:
-        if isinstance(child, str) or child.tag in _NOT_DRAWN or not child.visible():
+        if isinstance(child, str) or child.tag in _NOT_DRAWN or not child.displayed():
             continue
         if child.tag in ("text", "foreignobject"):
             out.end_line()
@@ -250,7 +323,7 @@ def _render(part: Element | str, out: _Lines) -> None:
     if isinstance(part, str):
         out.text(part)
         return
-    if not part.visible():
+    if not part.displayed():
         return
     tag = part.tag
     if tag == "br":
@@ -273,13 +346,13 @@ def _render(part: Element | str, out: _Lines) -> None:
     elif tag in ("pre", "textarea"):
         out.lines(_plain(part).strip("\n").split("\n"))
     elif tag in ("ul", "ol"):
-        number = 0
+        number = _number(part, "start", 1) - 1
         for child in part.parts:
             own = _Lines()
             _render(child, own)
             own.end_line()
             if own.done:
-                number += 1
+                number = _number(child, "value", number + 1) if isinstance(child, Element) else number + 1
                 mark = "- " if tag == "ul" else f"{number}. "
                 out.lines([(mark if i == 0 else " " * len(mark) * bool(line)) + line for i, line in enumerate(own.done)])
     elif tag in ("blockquote", "dd"):
@@ -296,16 +369,12 @@ def _render(part: Element | str, out: _Lines) -> None:
 
 def _plain(element: Element) -> str:
     """Text with its own white space, as in preformatted blocks."""
-    return "".join(p if isinstance(p, str) else "\n" if p.tag == "br" else _plain(p) if p.visible() else "" for p in element.parts)
+    return "".join(p if isinstance(p, str) else "\n" if p.tag == "br" else _plain(p) if p.displayed() else "" for p in element.parts)
 
 
 def visible_text(html: str) -> str:
     """All visible text of a page, line by line."""
-    builder = TreeBuilder()
-    root = builder.open[0]
-    # Marked sections mean nothing in HTML: like browsers, skip them up to the next bracket.
-    builder.feed(html.replace("<![", "<?["))
-    builder.close()
+    root = TreeBuilder().read(html)
     out = _Lines()
     for part in root.parts:
         _render(part, out)
