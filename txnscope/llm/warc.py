@@ -9,17 +9,19 @@ of a capture find each other again, however the archives were shuffled.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Records of this many pages at most stand in one archive file, since a file is read as a whole.
+#: Records of this many pages at most stand in one archive file, since one task reads a file from its start.
 PAGES_PER_FILE = 10_000
 
+#: Records leave a task in batches of so many, or fewer once their payloads exceed this many bytes.
+_ROWS, _HELD_BYTES = 5000, 16 << 20
+
 _END = "\r\n\r\n"
 _RECORDS = "capture string, kind string, uri string, payload_bytes long, payload_digest string, page_id string, original string, payload binary"
 
@@ -75,39 +77,61 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")) if v}
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and block of each record of an uncompressed archive."""
-    view, at = memoryview(content), 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        headers = _headers(content[content.index(b"\r\n", at) + 2 : end])
+def parse_archive(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of uncompressed archives that arrive piece by piece.
+
+    No more than one record and the piece it ends in are held at a time. Archives may follow one another.
+    """
+    pieces, have = iter(pieces), b""
+    while True:
+        have = have.lstrip(b"\r\n")
+        while (end := have.find(_END.encode())) < 0:
+            piece = next(pieces, None)
+            if piece is None and not have:
+                return
+            have = (have + _whole(piece)).lstrip(b"\r\n")
+        headers = _headers(have[have.index(b"\r\n") + 2 : end])
         stop = end + 4 + int(headers["content-length"])
-        yield headers, view[end + 4 : stop]
-        at = stop + 4
+        parts, size = [have], len(have)
+        while size < stop:
+            parts.append(_whole(next(pieces, None)))
+            size += len(parts[-1])
+        have = b"".join(parts)
+        yield headers, have[end + 4 : stop]
+        have = have[stop:]
+
+
+def _whole(piece: bytes | None) -> bytes:
+    if piece is None:
+        raise ValueError("an archive ends inside a record")
+    return piece
 
 
 def _parse(with_payload: bool):
+    names = [c.split()[0] for c in _RECORDS.split(", ")]
+    kinds = [pa.int64() if " long" in c else pa.binary() if " binary" in c else pa.string() for c in _RECORDS.split(", ")]
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in _RECORDS.split(", ")]
-        kinds = [pa.int64() if " long" in c else pa.binary() if " binary" in c else pa.string() for c in _RECORDS.split(", ")]
-        for batch in batches:
-            for packed in batch["content"]:
-                rows = []
-                for headers, block in parse_archive(gzip.decompress(packed.as_buffer())):
-                    kind = headers["warc-type"]
-                    row = dict.fromkeys(names) | {"kind": kind, "uri": headers.get("warc-target-uri", ""), "capture": headers.get("warc-concurrent-to", headers["warc-record-id"])}
-                    if kind == "metadata":
-                        fields = _headers(bytes(block))
-                        row |= {"payload_bytes": int(fields["payload-bytes"]), "page_id": fields.get("page"), "original": fields.get("original-page")}
-                    elif kind == "revisit":
-                        row["payload_digest"] = headers["warc-payload-digest"].removeprefix("sha1:")
-                    elif kind == "response":
-                        payload = block[bytes(block[:1024]).index(b"\r\n\r\n") + 4 :]
-                        row |= {"payload_bytes": len(payload), "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
-                        if with_payload:
-                            row["payload"] = bytes(payload)
-                    rows.append(row)
-                yield pa.record_batch([pa.array([r[n] for r in rows], kind) for n, kind in zip(names, kinds)], names)
+        rows, held = [], 0
+        for headers, block in parse_archive(line.as_py() + _END.encode() for batch in batches for line in batch["value"]):
+            kind = headers["warc-type"]
+            row = dict.fromkeys(names) | {"kind": kind, "uri": headers.get("warc-target-uri", ""), "capture": headers.get("warc-concurrent-to", headers["warc-record-id"])}
+            if kind == "metadata":
+                fields = _headers(block)
+                row |= {"payload_bytes": int(fields["payload-bytes"]), "page_id": fields.get("page"), "original": fields.get("original-page")}
+            elif kind == "revisit":
+                row["payload_digest"] = headers["warc-payload-digest"].removeprefix("sha1:")
+            elif kind == "response":
+                payload = memoryview(block)[block.index(_END.encode()) + 4 :]
+                row |= {"payload_bytes": len(payload), "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+                if with_payload:
+                    row["payload"] = bytes(payload)
+                    held += len(payload)
+            rows.append(row)
+            if len(rows) == _ROWS or held > _HELD_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, kinds))))
+                rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, kinds))))
 
     return parse
 
@@ -120,8 +144,9 @@ def read_captures(spark: SparkSession, path: str, with_payload: bool = False) ->
     payload_bytes), where original is the page whose payload a revisit repeats.
     Sizes and digests of responses are those of the payloads as read.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    records = files.mapInArrow(_parse(with_payload), _RECORDS)
+    # Compressed text files aren't split, so the parts of an archive arrive in order and are put together again.
+    parts = spark.read.option("lineSep", _END).text(path).select(F.col("value").cast("binary").alias("value"))
+    records = parts.mapInArrow(_parse(with_payload), _RECORDS)
 
     def part(condition: str, *columns: str) -> Column:
         return F.max(F.when(F.expr(condition), F.struct(*columns)))
