@@ -179,6 +179,39 @@ def test_archives_round_trip(spark, scratch):
         assert r.response.payload == (None if r.response.kind == "revisit" else payload)
 
 
+def test_archives_of_odd_and_very_large_pages(spark, scratch):
+    """Payloads that end or are full of record separators, and one of 30 MB, come back byte for byte."""
+    pages = ["a\r\n" * 9, "\r\n", "\r\n\r", "\n\r\n\r\n\r\n", "\r", "x" * 65_500 + "\r\n\r" * 40_000, "é\r\n\r\n" * 4_000_000, "end\r\n"]
+    warc.write_archives(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("*", "'u' url"), f"{scratch}/warc")
+    got = warc.read_captures(spark, f"{scratch}/warc").collect()
+    digests = {int(r.metadata.page_id): r.response.payload_digest for r in got}
+    assert digests == {i: base64.b32encode(hashlib.sha1(x.encode()).digest()).decode() for i, x in enumerate(pages)}
+
+
+def test_archive_cut_short_is_an_error():
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    assert [bytes(block) for _, block in warc.parse_archive([record[:9], record[9:40], record[40:] + record])] == [b"hello", b"hello"]
+    for size in (20, 35):
+        with pytest.raises(ValueError):
+            list(warc.parse_archive([record[:size]]))
+
+
+def test_dictionary_sample_counts_copies_once(spark, monkeypatch):
+    """However often a text is repeated, the dictionary is trained on as many different texts as it may be."""
+    seen = []
+
+    class Encoder(token_store.Encoder):
+        def __call__(self, texts):
+            seen.extend(texts.to_pylist())
+            return super().__call__(texts)
+
+    monkeypatch.setattr(token_store, "Encoder", Encoder)
+    monkeypatch.setattr(token_store, "SAMPLED_DOCUMENTS", 50)
+    rows = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'the same', concat('text ', id)) text")
+    token_store.train_dictionary(rows, tokenizer("byte_bpe_50k.json"), 2)
+    assert len(seen) == len(set(seen)) == 50
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, draw.normal(0, 0.2, 8).astype("f4").tolist()) for i in range(300)]

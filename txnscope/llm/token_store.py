@@ -32,7 +32,10 @@ _SHARD = "part int, first_token long, doc_ids array<{}>, n_tokens array<long>, o
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int) -> bytes:
     """A compression dictionary from the ids of a bounded sample of texts; empty where there are too few."""
-    sample = docs.where("text != ''").select(F.substring("text", 1, SAMPLED_CHARACTERS).alias("text")).orderBy(F.xxhash64("text")).limit(SAMPLED_DOCUMENTS)
+    hashed = docs.where("text != ''").select(F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLED_CHARACTERS).alias("text"))
+    # Numbers pick the sample first, so tasks send only texts that are in it, and copies of a text count once.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLED_DOCUMENTS).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
     texts = pa.array([r.text for r in sample.collect()], pa.string())
     if not len(texts):
         return b""
