@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from txnscope.llm import jaccard, quality
+from txnscope.llm import decontaminate, jaccard, quality
 from txnscope.llm.text import mix
 
 
@@ -25,6 +25,12 @@ def test_passages_take_a_few_times_the_text():
     assert peak_mb(lambda: quality.passages(texts)) < 15 * texts.nbytes / 1e6
 
 
+def test_benchmark_patterns_take_a_few_times_the_text():
+    draw = np.random.default_rng(1)
+    texts = pa.array([" ".join(f"word{i}" for i in draw.integers(0, 50_000, 100)) for _ in range(3000)])
+    assert peak_mb(lambda: decontaminate.test_strings(texts)) < 20 * texts.nbytes / 1e6
+
+
 def test_search_among_close_sets_keeps_only_the_likeliest():
     draw, n = np.random.default_rng(1), 4000
     common = draw.integers(0, 1 << 62, 500).astype(np.uint64)

@@ -26,7 +26,7 @@ from txnscope.llm.text import ALPHANUMERIC, groups, split_words
 WINDOW = 10
 
 #: Text bytes of benchmark items that are searched for in one pass; more items take more passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 16 << 20
 
 #: End positions that one search covers before the next takes over.
 _STRETCH = 256
@@ -39,24 +39,38 @@ def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Patterns:
-    """Test strings of one length, sorted by their last two words, with the items that hold each."""
+    """Distinct test strings of one length, sorted by their last two words.
 
+    String i is the run of words that begins at ``starts[i]`` of ``words``, and the
+    items that hold it are ``items[bounds[i]:bounds[i + 1]]``.
+    """
+
+    length: int
     words: np.ndarray
+    starts: np.ndarray
     suffixes: np.ndarray
     shift: np.ndarray
-    items: list[list[str]]
+    items: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
-    def build(cls, found: dict[tuple[int, ...], set[str]]) -> Patterns:
-        strings = sorted(found, key=lambda s: (s[-2:], s))
-        words = np.array(strings, np.int64)
-        length = words.shape[1]
+    def build(cls, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int) -> Patterns:
+        """Test strings from every run's start in ``words`` and the number of its item."""
+        order = np.lexsort([items] + [words[starts + i] for i in range(length)])
+        starts, items = starts[order], items[order]
+        new = np.ones(len(starts), bool)
+        new[1:] = np.logical_or.reduce([words[starts[1:] + i] != words[starts[:-1] + i] for i in range(length)])
+        kept = new.copy()
+        kept[1:] |= items[1:] != items[:-1]
+        bounds = np.append((np.cumsum(kept) - 1)[new], kept.sum())
+        starts = starts[new]
         shift = np.full(_TABLE, max(1, length - 1), np.uint8)
         for end in range(1, length):
-            np.minimum.at(shift, _slot(words[:, end - 1], words[:, end]), length - 1 - end)
+            np.minimum.at(shift, _slot(words[starts + end - 1].astype(np.int64), words[starts + end].astype(np.int64)), length - 1 - end)
         if length == 1:
             shift[:] = 0
-        return cls(words, cls.suffix(words[:, -2] if length > 1 else words[:, -1] * 0, words[:, -1]), shift, [sorted(found[s]) for s in strings])
+        last = words[starts + length - 1].astype(np.int64)
+        return cls(length, words, starts, cls.suffix(words[starts + length - 2].astype(np.int64) if length > 1 else last * 0, last), shift, items[kept], bounds)
 
     @staticmethod
     def suffix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,7 +78,7 @@ class Patterns:
 
     def search(self, text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """End positions of occurrences in ``text`` and the test string of each; -1 is a word that no item has."""
-        length = self.words.shape[1]
+        length = self.length
         first, last = bounds[:-1] + length - 1, bounds[1:]
         stretches = np.maximum(0, -(-(last - first) // _STRETCH))
         starts = np.repeat(first, stretches) + _STRETCH * spread(np.zeros(len(stretches), np.int64), stretches)
@@ -86,26 +100,26 @@ class Patterns:
         size = np.searchsorted(self.suffixes, wanted, "right") - low
         at, tested = np.repeat(at, size), spread(low, size)
         for back in range(length - 1, -1, -1):
-            same = text[at - back] == self.words[tested, length - 1 - back]
+            same = text[at - back] == self.words[self.starts[tested] + length - 1 - back]
             at, tested = at[same], tested[same]
         return at, tested
 
 
-def test_strings(items: list[tuple[str, str]], window: int = WINDOW) -> tuple[pa.Array, list[Patterns]]:
-    """The words of benchmark items and their test strings, grouped by length."""
-    words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-    found: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    for (item, _), a, z in zip(items, words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-        own = words.codes[a:z].tolist()
-        length = min(window, len(own))
-        for i in range(len(own) - length + 1 if own else 0):
-            found[length][tuple(own[i : i + length])].add(item)
-    return words.vocabulary, [Patterns.build(strings) for strings in found.values()]
+def test_strings(texts: pa.Array, window: int = WINDOW) -> tuple[pa.Array, list[Patterns]]:
+    """The words of benchmark texts and their test strings, grouped by length; items are numbers of texts."""
+    words = split_words(texts, ALPHANUMERIC)
+    codes, sizes = words.codes.astype(np.int32), np.diff(words.bounds)
+    found = []
+    for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        own = np.flatnonzero(np.minimum(sizes, window) == length)
+        runs = sizes[own] - length + 1
+        found.append(Patterns.build(codes, spread(words.bounds[own], runs), np.repeat(own, runs).astype(np.int32), length))
+    return words.vocabulary, found
 
 
 def _search(shared, last: bool):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, patterns = shared.value
+        vocabulary, patterns, item_ids = shared.value
         for batch in batches:
             for start, end in groups(batch["text"]):
                 part = batch.slice(start, end - start)
@@ -113,13 +127,13 @@ def _search(shared, last: bool):
                 numbers = pc.index_in(words.vocabulary, value_set=vocabulary).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
                 text = numbers[words.codes] if len(words.codes) else np.zeros(0, np.int64)
                 edges = np.zeros(len(text) + 1, np.int64)
-                items: dict[int, set[str]] = defaultdict(set)
+                items: dict[int, set[int]] = defaultdict(set)
                 for group in patterns:
                     at, which = group.search(text, words.bounds)
-                    np.add.at(edges, at - group.words.shape[1] + 1, 1)
+                    np.add.at(edges, at - group.length + 1, 1)
                     np.add.at(edges, at + 1, -1)
                     for row, string in set(zip((np.searchsorted(words.bounds, at, "right") - 1).tolist(), which.tolist())):
-                        items[row].update(group.items[string])
+                        items[row].update(group.items[group.bounds[string] : group.bounds[string + 1]].tolist())
                 hit = np.cumsum(edges)[:-1] > 0
                 earlier = zip(part["hits"], part["items"]) if "hits" in part.schema.names else [(None, None)] * len(part)
                 hits, names = [], []
@@ -127,7 +141,8 @@ def _search(shared, last: bool):
                     a, z = words.bounds[row : row + 2]
                     own = np.flatnonzero(hit[a:z]) if row in items else np.zeros(0, np.int64)
                     hits.append(np.union1d(own, old_hits.values.to_numpy()) if old_hits is not None else own)
-                    names.append(sorted(items.get(row, set()).union(old_items.as_py() if old_items is not None else ())))
+                    own_items = item_ids.take(pa.array(items.get(row, ()), pa.int64())).to_pylist()
+                    names.append(sorted({*own_items, *(old_items.as_py() if old_items is not None else ())}))
                 columns = {"doc_id": part["doc_id"], "n_words": pa.array(np.diff(words.bounds)), "hits": pa.array(hits, pa.list_(pa.int64())), "items": pa.array(names, pa.list_(pa.string()))}
                 yield pa.record_batch(columns | ({} if last else {"text": part["text"]}))
 
@@ -155,8 +170,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, p
     found = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = found.schema["doc_id"].dataType.simpleString()
     for i in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        shared = spark.sparkContext.broadcast(test_strings([tuple(r) for r in own], window))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow()
+        shared = spark.sparkContext.broadcast((*test_strings(own["text"].combine_chunks(), window), own["item_id"].combine_chunks()))
         last = i == passes - 1
         found = found.mapInArrow(_search(shared, last), f"doc_id {id_type}, n_words long, hits array<long>, items array<string>" + ", text string" * (not last))
     return found
