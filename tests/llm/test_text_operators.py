@@ -156,6 +156,29 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
             assert (got[i].n_words, got[i].hits, got[i]["items"]) == (len(own), sorted(hits), sorted(found))
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+def test_many_test_strings_equal_brute_force(spark, window):
+    """Few different words make many test strings that share their ends, and many occurrences."""
+    draw = np.random.default_rng(window)
+    texts = {kind: [" ".join(f"w{i}" for i in draw.integers(0, 12, draw.integers(0, 40))) for _ in range(60)] for kind in ("doc", "item")}
+    docs = spark.createDataFrame(list(enumerate(texts["doc"])), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts["item"])), "item_id long, text string")
+    runs = {}
+    for item, text in enumerate(texts["item"]):
+        own = text.split()
+        size = min(window, len(own))
+        for i in range(len(own) - size + 1 if own else 0):
+            runs.setdefault(tuple(own[i : i + size]), set()).add(str(item))
+    for r in decontaminate.find_passages(docs, items, window).collect():
+        own, hits, found = texts["doc"][r.doc_id].split(), set(), set()
+        for size in range(1, window + 1):
+            for at in range(len(own) - size + 1):
+                if names := runs.get(tuple(own[at : at + size])):
+                    hits.update(range(at, at + size))
+                    found |= names
+        assert (r.hits, r["items"]) == (sorted(hits), sorted(found))
+
+
 def test_license_notices(docs):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert tuple(got[0]) == (0, 0, 0, None, None, "", "", 0.0)

@@ -74,7 +74,8 @@ class Patterns:
 
     @staticmethod
     def suffix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left << 32) | right
+        """Orders test strings as they are sorted: by their last word, then the one before."""
+        return (right << 32) | left
 
     def search(self, text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """End positions of occurrences in ``text`` and the test string of each; -1 is a word that no item has."""
