@@ -332,7 +332,7 @@ def test_text_of_irregular_markup(page, text):
 
 @pytest.mark.parametrize("part", ["<a ", "<!--", '<a x="', "<a x='>", "</", "<![", "<title>", "<td rowspan=99999>", "<tr><td colspan=100>"])
 def test_parsing_time_grows_with_the_page_only(part):
-    """A megabyte of unfinished markup would take hours if each piece were searched to the end of the page."""
+    """Searching from each piece of unfinished markup to the end of the page would take time quadratic in its length."""
     start = time.process_time()
     html_text.visible_text("<table>" * part.startswith("<t") + part * (1_000_000 // len(part)))
     assert time.process_time() - start < 60
