@@ -229,3 +229,15 @@ def test_dedup_does_not_need_rising_offsets(spark, scratch):
     _wait(jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck"))
     rows = spark.read.parquet(f"{scratch}/out").select("log_offset", "transaction_id").collect()
     assert sorted(map(tuple, rows)) == [(10, "b"), (12, None), (14, "c"), (100, "a"), (102, None)]
+
+
+def test_rows_of_one_landed_file_are_parsed_by_several_tasks(spark, scratch):
+    from txnscope.streaming.source import classified_event_stream
+
+    landing = os.path.join(scratch, "landing")
+    land(landing, [[(payload(i, "grocery", 1.0), i) for i in range(200)]])
+    with jobs.state_partitions(spark, 4):
+        parsed = classified_event_stream(spark, landing).groupBy(F.spark_partition_id().alias("task")).count()
+        _wait(jobs._per_batch(parsed, lambda batch, i: batch.write.parquet(f"{scratch}/out/{i}"), f"{scratch}/ck", None, "tasks", "complete"))
+    assert spark.read.parquet(f"{scratch}/out/0").count() == 4
+    assert spark.conf.get(jobs.CHECKPOINT_FILE_MANAGER, None) is None
