@@ -241,3 +241,11 @@ def test_rows_of_one_landed_file_are_parsed_by_several_tasks(spark, scratch):
         _wait(jobs._per_batch(parsed, lambda batch, i: batch.write.parquet(f"{scratch}/out/{i}"), f"{scratch}/ck", None, "tasks", "complete"))
     assert spark.read.parquet(f"{scratch}/out/0").count() == 4
     assert spark.conf.get(jobs.CHECKPOINT_FILE_MANAGER, None) is None
+
+
+def test_dedup_does_not_copy_its_ids_for_every_trigger(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, [[(payload(1, "grocery", 1.0, transaction_id="a"), 2)]])
+    query = jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    _wait(query)
+    assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
