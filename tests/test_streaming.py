@@ -249,3 +249,14 @@ def test_dedup_does_not_copy_its_ids_for_every_trigger(spark, scratch):
     query = jobs.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck")
     _wait(query)
     assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+
+def test_risk_scoring_takes_few_jobs_a_trigger(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    txns = spark.createDataFrame([(1, 5, 4.0, 0)], "user_id long, merchant_id long, amount double, is_fraud long")
+    jobs.write_risk_profiles(txns, f"{scratch}/profiles")
+    land(landing, [[(payload(i, "grocery", 10.0, user_id=1, merchant_id=5), i)] for i in range(4)])
+    query = jobs.start_risk_scoring(spark, landing, f"{scratch}/profiles", f"{scratch}/out", f"{scratch}/ck")
+    _wait(query)
+    assert spark.read.parquet(f"{scratch}/out").count() == 4
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2 + 4 * 5
