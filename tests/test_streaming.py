@@ -260,3 +260,10 @@ def test_risk_scoring_takes_few_jobs_a_trigger(spark, scratch):
     _wait(query)
     assert spark.read.parquet(f"{scratch}/out").count() == 4
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2 + 4 * 5
+
+
+def test_a_large_synthetic_log_lands_in_minutes():
+    from txnscope.streaming.synthetic import landing_rate
+
+    assert landing_rate(60_000) == 2000
+    assert landing_rate(36_000_000) * 120 >= 36_000_000

@@ -105,9 +105,16 @@ def generate_landing(
     return sum(landed.values())
 
 
+def landing_rate(total_rows: int, least: int = 2000, seconds: int = 120) -> int:
+    """Rows per second that land ``total_rows`` in about ``seconds``, and ``least`` for a small total."""
+    return max(least, -(-total_rows // seconds))
+
+
 def synthetic_stream_query(spark: SparkSession, tables_dir: str, rows_per_second: int = 2000) -> DataFrame:
     """Land as many synthetic deliveries as the given event log holds, at a set rate.
 
+    The rate is ``rows_per_second``, or for a large log the one that lands it in two minutes.
+
     Merchant names come from the given directory; the landed folder is read back.
     """
     from txnscope.session import fresh_dir
@@ -116,5 +123,5 @@ def synthetic_stream_query(spark: SparkSession, tables_dir: str, rows_per_second
     target = read_event_log(spark, table_path(tables_dir, "event_log")).count()
     merchants = read_merchants(spark, table_path(tables_dir, "merchants"))
     run = fresh_dir(spark, "synthetic_stream")
-    generate_landing(spark, merchants, f"{run}/landing", f"{run}/checkpoint", target, rows_per_second)
+    generate_landing(spark, merchants, f"{run}/landing", f"{run}/checkpoint", target, landing_rate(target, rows_per_second))
     return spark.read.parquet(f"{run}/landing").select("log_offset", "ingest_file", "arrival_time", "payload")
