@@ -119,6 +119,29 @@ def test_similar_groups_equal_brute_force(docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_and_shared_groups_add_no_searches(spark, monkeypatch):
+    """Texts have a long passage in common, only every two are similar, and each comes in six tasks."""
+    passage = " ".join(f"u{j}" for j in range(70))
+    texts = [f"{passage} {' '.join(f'v{i // 2}x{j}' for j in range(40))} end{i}" for i in range(60)]
+    rows = spark.createDataFrame([(60 * k + i, text) for k in range(6) for i, text in enumerate(texts)], "doc_id long, text string")
+    candidates, searched = jaccard._candidates, []
+
+    def watched(members, most):
+        searched.append([(r.group, r.node, r.size) for r in members.select("group", "node", "size").collect()])
+        return candidates(members, most)
+
+    monkeypatch.setattr(jaccard, "_candidates", watched)
+    got = jaccard.similar_groups(rows.repartitionByRange(6, "doc_id")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (107, i % 60 // 2 * 2) for i in range(360)}
+    small, large = searched[:2]
+    members = {}
+    for group, node, size in small + large:
+        members.setdefault(group, []).append(node)
+        assert size <= len(texts)
+    assert all(size == len(members[group]) for group, _, size in small)
+    assert 0 < len(large) <= jaccard.LEADERS * len(texts)
+
+
 def test_key_of_very_many_sets(spark):
     nodes = spark.range(1_200_000).select((-F.col("id") - 1).alias("node"))
     keyed = nodes.select("node", F.explode(F.array(F.lit(1), F.lit(2))).alias("key")).union(spark.createDataFrame([(5, 3), (6, 3), (7, 4)], "node long, key int"))
