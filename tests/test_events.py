@@ -65,3 +65,10 @@ def test_typed_fields_and_utc_time(classified):
     assert good["event_time"] == datetime.datetime(2026, 3, 2, 0, 0, 1, 123456)
     partial = classified[2]
     assert partial["is_fraud"] is None and partial["amount"] == 3.0
+
+
+def test_known_fields_are_read_together(spark):
+    """Reading each field by itself takes longer than parsing the payload."""
+    log = spark.createDataFrame([], "log_offset bigint, ingest_file string, arrival_time timestamp, payload string")
+    plan = classify_events(log)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("variant_get(") <= 4
